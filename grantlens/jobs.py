@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import audits, roles, summary
+from grantlens.operators import audits, breakdowns, integrity, roles, summary
+from grantlens.plans import consolidation
 from grantlens.sources.tables import load_tables
 
 
@@ -123,3 +124,63 @@ def role_excess_access(spark: SparkSession, location: str) -> DataFrame:
 
 def role_threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
     return roles.role_threshold_sweep(_t(spark, location))
+
+
+def department_risk_summary(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.department_risk_summary(_t(spark, location))
+
+
+def application_risk_summary(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.application_risk_summary(_t(spark, location))
+
+
+def employee_access_profile(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.employee_access_profile(_t(spark, location))
+
+
+def mover_access_by_department_pair(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.mover_access_by_department_pair(_t(spark, location))
+
+
+def approx_entitlement_coverage(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.approx_entitlement_coverage(_t(spark, location))
+
+
+def approx_active_users_per_application(spark: SparkSession, location: str) -> DataFrame:
+    return breakdowns.approx_active_users_per_application(_t(spark, location))
+
+
+def null_violations(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.null_violations(_t(spark, location))
+
+
+def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.duplicate_keys(_t(spark, location))
+
+
+def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.orphan_rows(_t(spark, location))
+
+
+def date_parse_failures(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.date_parse_failures(_t(spark, location))
+
+
+def status_domain_violations(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.status_domain_violations(_t(spark, location))
+
+
+def entitlement_name_collisions(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.entitlement_name_collisions(_t(spark, location))
+
+
+def assignment_date_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.assignment_date_anomalies(_t(spark, location))
+
+
+def consolidate_assignments(spark: SparkSession, location: str) -> DataFrame:
+    return consolidation.consolidate_assignments(spark, location)
+
+
+def revocation_worklist(spark: SparkSession, location: str) -> DataFrame:
+    return consolidation.write_revocation_worklist(spark, location)
