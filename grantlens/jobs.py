@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import audits, breakdowns, integrity, roles, summary
-from grantlens.plans import consolidation
+from grantlens.operators import audits, breakdowns, integrity, report, roles, summary
+from grantlens.plans import consolidation, ingest, review
+from grantlens.plans.publish import default_target
+from grantlens.sources import sql, tables, writers
 from grantlens.sources.tables import load_tables
 
 
@@ -184,3 +186,78 @@ def consolidate_assignments(spark: SparkSession, location: str) -> DataFrame:
 
 def revocation_worklist(spark: SparkSession, location: str) -> DataFrame:
     return consolidation.write_revocation_worklist(spark, location)
+
+
+def report_summary(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_summary(_t(spark, location))
+
+
+def report_leavers(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_leavers(_t(spark, location))
+
+
+def report_unused_access(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_unused_access(_t(spark, location))
+
+
+def report_cleanup_candidates(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_cleanup_candidates(_t(spark, location))
+
+
+def report_mover_issues(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_mover_issues(_t(spark, location))
+
+
+def report_business_roles(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_business_roles(_t(spark, location))
+
+
+def report_column_widths(spark: SparkSession, location: str) -> DataFrame:
+    return report.report_column_widths(_t(spark, location))
+
+
+def run_audit_queries(spark: SparkSession, location: str) -> DataFrame:
+    return review.run_audit_queries(spark, location)
+
+
+def access_review_report(spark: SparkSession, location: str) -> DataFrame:
+    return review.access_review_report(spark, location)
+
+
+def load_employees(spark: SparkSession, location: str) -> DataFrame:
+    return tables.load_employees(spark, location)
+
+
+def load_applications(spark: SparkSession, location: str) -> DataFrame:
+    return tables.load_applications(spark, location)
+
+
+def load_entitlements(spark: SparkSession, location: str) -> DataFrame:
+    return tables.load_entitlements(spark, location)
+
+
+def load_access_assignments(spark: SparkSession, location: str) -> DataFrame:
+    return tables.load_access_assignments(spark, location)
+
+
+def write_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Copy the loaded tables to the default published folder for ``location``."""
+    target = default_target(spark, location, "tables")
+    return writers.write_tables(spark, load_tables(spark, location), target, source=location)
+
+
+def ingest_access_tables(spark: SparkSession, location: str) -> DataFrame:
+    return ingest.ingest_access_tables(spark, location)
+
+
+# An audit a reviewer might type: leavers still holding access, per department.
+SAMPLE_AUDIT_SQL = """
+SELECT e.department, COUNT(DISTINCT e.employee_id) AS leavers, COUNT(*) AS assignment_rows
+FROM access_assignments a JOIN employees e ON a.employee_id = e.employee_id
+WHERE e.status = :status
+GROUP BY e.department
+"""
+
+
+def run_sql(spark: SparkSession, location: str) -> DataFrame:
+    return sql.run_sql(spark, load_tables(spark, location), SAMPLE_AUDIT_SQL, {"status": "leaver"})
