@@ -14,6 +14,7 @@ from grantlens.plans import consolidation, ingest, review
 from grantlens.plans.publish import default_target
 from grantlens.sources import sql, tables, writers
 from grantlens.sources.tables import load_tables
+from grantlens.streaming import runs
 
 
 def _t(spark: SparkSession, location: str):
@@ -261,3 +262,27 @@ GROUP BY e.department
 
 def run_sql(spark: SparkSession, location: str) -> DataFrame:
     return sql.run_sql(spark, load_tables(spark, location), SAMPLE_AUDIT_SQL, {"status": "leaver"})
+
+
+def stream_leaver_access(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_leaver_access(spark, location)
+
+
+def stream_dormant_access(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_dormant_access(spark, location)
+
+
+def stream_mover_access(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_mover_access(spark, location)
+
+
+def stream_risk_counts(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_risk_counts(spark, location)
+
+
+def stream_entitlement_coverage(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_entitlement_coverage(spark, location)
+
+
+def stream_assignment_ingest(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_assignment_ingest(spark, location)
