@@ -7,10 +7,12 @@ default policy (as-of day 2026-09-01, 180 dormant days, IT Ops exempt, role thre
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import audits, breakdowns, integrity, report, roles, summary
-from grantlens.plans import consolidation, ingest, review
+from grantlens.operators import audits, breakdowns, integrity, report, roles, summary, synth
+from grantlens.plans import consolidation, ingest, review, synthesize, upsert
 from grantlens.plans.publish import default_target
 from grantlens.sources import sql, tables, writers
 from grantlens.sources.tables import load_tables
@@ -286,3 +288,37 @@ def stream_entitlement_coverage(spark: SparkSession, location: str) -> DataFrame
 
 def stream_assignment_ingest(spark: SparkSession, location: str) -> DataFrame:
     return runs.stream_assignment_ingest(spark, location)
+
+
+def synth_employees(spark: SparkSession, location: str) -> DataFrame:
+    employees = tables.load_employees(spark, location)
+    return synth.synth_employees(employees, synthesize.size_like(employees))
+
+
+def synth_applications(spark: SparkSession, location: str) -> DataFrame:
+    return synth.synth_applications(tables.load_applications(spark, location),
+                                    tables.load_employees(spark, location))
+
+
+def synth_entitlements(spark: SparkSession, location: str) -> DataFrame:
+    return synth.synth_entitlements(synth_applications(spark, location))
+
+
+def synth_assignments(spark: SparkSession, location: str) -> DataFrame:
+    employees = tables.load_employees(spark, location)
+    generated = synth.synthesize(employees, tables.load_applications(spark, location),
+                                 synthesize.size_like(employees))
+    return generated["access_assignments"]
+
+
+def synthesize_access_tables(spark: SparkSession, location: str) -> DataFrame:
+    return synthesize.synthesize_access_tables(spark, location)
+
+
+def upsert_assignments_incremental(spark: SparkSession, location: str) -> DataFrame:
+    """Upsert the assignment table under ``location`` as one delivery, named by its
+    path, into the consolidated table published for it."""
+    table = default_target(spark, location, "consolidated_incremental")
+    raw = tables.read_raw(spark, location, "access_assignments")
+    delivery_id = os.path.realpath(tables.table_path(location, "access_assignments"))
+    return upsert.upsert_deliveries(spark, table, [(delivery_id, raw)])
