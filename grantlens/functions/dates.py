@@ -3,7 +3,7 @@
 Source systems export dates as text.  A text denotes a date when its first ten
 characters are a real calendar date written ``yyyy-MM-dd``; otherwise (empty, ``N/A``,
 ``31/12/2025``, ``2025-02-30``, ...) it denotes none.  A trailing time of day is
-ignored.  Parsing never fails the job: ``try_to_date`` yields NULL instead.
+ignored.  Parsing never fails the job: a text that is no date yields NULL.
 """
 
 from __future__ import annotations
@@ -29,10 +29,20 @@ def day_literal(value: DateLike) -> Column:
     return F.lit(as_date(value))
 
 
+# Shape of a date text's first ten characters: four-digit year, two-digit month and day.
+DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def parse_date(col: Union[str, Column]) -> Column:
-    """The date rule: first ten characters as a ``yyyy-MM-dd`` date, else NULL."""
+    """The date rule: first ten characters as a ``yyyy-MM-dd`` date, else NULL.
+
+    The shape test keeps the lenient string-to-date cast from accepting one-digit
+    months or days; the cast then rejects impossible dates (``2025-02-30``) with
+    NULL.  Both run in generated code, without a date formatter per row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    head = F.substring(c, 1, 10)
+    return F.when(head.rlike(DATE_SHAPE), head.try_cast("date"))
 
 
 def parse_date_columns(df: DataFrame, columns) -> DataFrame:

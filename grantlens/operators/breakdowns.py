@@ -17,7 +17,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame, functions as F
 
 from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
-from grantlens.functions.dates import DateLike
+from grantlens.functions.dates import DateLike, parse_date
 from grantlens.model import ACTIVE, LEAVER, MOVER, AccessTables
 from grantlens.operators.audits import assignment_is_dormant, mover_access_rows, mover_condition
 from grantlens.operators.roles import active_holdings, department_headcount
@@ -95,7 +95,7 @@ def employee_access_profile(t: AccessTables, as_of: DateLike = AS_OF,
     aa = t.raw["access_assignments"].select(
         "employee_id", "entitlement_id",
         F.col("last_used_date").isNull().alias("never_used"),
-        F.try_to_date(F.substring("last_used_date", 1, 10), "yyyy-MM-dd").alias("last_used_date"))
+        parse_date("last_used_date").alias("last_used_date"))
     ents = t.entitlement_dim().select("entitlement_id", "app_id")
     per_pair = (aa.groupBy("employee_id", "entitlement_id")
                 .agg(F.count(F.lit(1)).alias("rows"),
