@@ -6,7 +6,7 @@ Breakdowns pre-aggregate the assignment fact table at the finest grain that stil
 decides every flag - (employee, application owner) or (employee, application) - before
 joining the roster, so the shuffle on ``employee_id`` carries a few rows per employee
 instead of every assignment.  Distinct counts are exact unless the function says it
-estimates; estimates use HyperLogLog sketches that merge map-side, so even a hot
+estimates; estimates use HLL sketches that merge map-side, so even a hot
 department or application never funnels its raw ids into one task.
 """
 
@@ -22,8 +22,14 @@ from grantlens.model import ACTIVE, LEAVER, MOVER, AccessTables
 from grantlens.operators.audits import assignment_is_dormant, mover_access_rows, mover_condition
 from grantlens.operators.roles import active_holdings, department_headcount
 
-# Relative standard deviation asked of the HyperLogLog++ estimates (p = 14 registers).
-APPROX_RSD = 0.01
+# Size of the HLL sketches used for estimates: 2^16 buckets, about 0.4% relative
+# standard error once a group is large.  While a group is small the sketch keeps a
+# list of hashed ids, so small counts come out exact rather than approximately right.
+SKETCH_LG_K = 16
+
+
+def _estimate_distinct(col: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def _sum0(col: str) -> F.Column:
@@ -126,7 +132,7 @@ def mover_access_by_department_pair(t: AccessTables,
         F.count(F.lit(1)).cast("bigint").alias("movers"))
 
 
-def approx_entitlement_coverage(t: AccessTables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_entitlement_coverage(t: AccessTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct active holders per (department, name) and coverage.
 
     One shuffle of mergeable sketches instead of a distinct shuffle of every
@@ -135,7 +141,7 @@ def approx_entitlement_coverage(t: AccessTables, rsd: float = APPROX_RSD) -> Dat
     holders = (active_holdings(t)
                .where(F.col("department").isNotNull() & F.col("entitlement_name").isNotNull())
                .groupBy("department", "entitlement_name")
-               .agg(F.approx_count_distinct("employee_id", rsd).cast("double").alias("holders_estimate")))
+               .agg(_estimate_distinct("employee_id", lg_k).alias("holders_estimate")))
     hc = department_headcount(t).where(F.col("department").isNotNull())
     return (holders.join(hc, "department", "inner")
             .select("department", "entitlement_name",
@@ -144,7 +150,7 @@ def approx_entitlement_coverage(t: AccessTables, rsd: float = APPROX_RSD) -> Dat
                     (F.col("holders_estimate") / F.col("total_employees").cast("double")).alias("coverage_estimate")))
 
 
-def approx_active_users_per_application(t: AccessTables, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_active_users_per_application(t: AccessTables, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct active users of each application held by one at least."""
     active = t.employees.where(F.col("status") == F.lit(ACTIVE)).select("employee_id")
     cat = t.catalog().select("entitlement_id", "app_id", "app_name")
@@ -152,7 +158,7 @@ def approx_active_users_per_application(t: AccessTables, rsd: float = APPROX_RSD
             .join(cat, "entitlement_id", "inner")
             .join(active, "employee_id", "left_semi")
             .groupBy("app_id", "app_name")
-            .agg(F.approx_count_distinct("employee_id", rsd).cast("double").alias("active_users_estimate")))
+            .agg(_estimate_distinct("employee_id", lg_k).alias("active_users_estimate")))
 
 
 def consolidate(assignments: DataFrame) -> DataFrame:
