@@ -16,7 +16,7 @@ from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
 from grantlens.model import AccessTables
 from grantlens.operators import audits
 from grantlens.operators.report import SECTIONS, with_headers
-from grantlens.plans.publish import check_target, default_target, publish
+from grantlens.plans.publish import check_target, default_target, publish, run_concurrently
 from grantlens.sources.tables import load_tables
 
 
@@ -31,25 +31,19 @@ def audit_frames(t: AccessTables) -> dict:
     }
 
 
-def _counts(spark: SparkSession, rows, schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
 def publish_audits(spark: SparkSession, t: AccessTables, target: str, fmt: str = "parquet") -> DataFrame:
     """Write each audit to ``target/<audit>`` and return ``(audit, row_count)``.
 
     A sorted audit is written in its sort order: a global sort range-partitions the
     rows, and part files are numbered in partition order.
     """
-    counted = []
-    for name, df in audit_frames(t).items():
-        written = publish(spark, df, os.path.join(target, name), fmt)
-        counted.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                       .select(F.lit(name).alias("audit"), "row_count"))
-    out = counted[0]
-    for c in counted[1:]:
-        out = out.unionByName(c)
-    return out
+    frames = audit_frames(t)
+
+    def write_one(name, df):
+        return lambda: (name, publish(spark, df, os.path.join(target, name), fmt).count())
+
+    rows = run_concurrently([write_one(name, df) for name, df in frames.items()])
+    return spark.createDataFrame(rows, "audit string, row_count bigint")
 
 
 def run_audit_queries(spark: SparkSession, location: str, target: str | None = None,
@@ -71,11 +65,12 @@ MANIFEST_SCHEMA = T.StructType([
 def publish_review(spark: SparkSession, t: AccessTables, target: str, fmt: str = "parquet") -> DataFrame:
     """Write the six sections under ``target/sections/<position>`` with display
     headers, then the manifest under ``target/manifest``; return the manifest."""
-    rows = []
-    for s in SECTIONS:
+    def write_section(s):
         path = os.path.join(target, "sections", f"{s.position}")
-        written = publish(spark, with_headers(s.build(t), s.headers), path, fmt)
-        rows.append((s.position, s.name, s.high_risk, written.count()))
+        return lambda: (s.position, s.name, s.high_risk,
+                        publish(spark, with_headers(s.build(t), s.headers), path, fmt).count())
+
+    rows = run_concurrently([write_section(s) for s in SECTIONS])
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     return publish(spark, manifest, os.path.join(target, "manifest"), "parquet")
 
