@@ -22,16 +22,18 @@ SEED = 42
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for published datasets and streaming checkpoints.
 
-    Jobs that cut lineage or keep streaming state write here, because every executor
-    can reach it.  It is read from the session, never invented.
+    It is ``spark.checkpoint.dir`` when the session names one, else the session's
+    warehouse folder (``spark.sql.warehouse.dir``), where Spark itself keeps managed
+    tables and which every executor can reach.  It is read from the session, never
+    invented.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path
