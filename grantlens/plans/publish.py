@@ -41,20 +41,3 @@ def publish(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet")
     write_dataset(df, path, fmt)
     return read_written(spark, path, schema, fmt)
 
-
-def run_concurrently(tasks, max_workers: int = 4) -> list:
-    """Run independent Spark jobs (zero-argument callables) from a few threads and
-    return their results in order.
-
-    Spark schedules jobs from several threads side by side, so small jobs that each
-    use a few tasks share the executors instead of queueing.  The first failure is
-    raised after every started job has finished.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    tasks = list(tasks)
-    if len(tasks) <= 1 or max_workers <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]

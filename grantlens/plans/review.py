@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
 from grantlens.model import AccessTables
 from grantlens.operators import audits
 from grantlens.operators.report import SECTIONS, with_headers
-from grantlens.plans.publish import check_target, default_target, publish, run_concurrently
+from grantlens.plans.publish import check_target, default_target, publish
+from grantlens.sources.writers import run_concurrently
 from grantlens.sources.tables import load_tables
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.config import AS_OF, SEED
 from grantlens.model import TABLE_NAMES
 from grantlens.operators import synth
 from grantlens.plans.publish import check_target, default_target, publish
+from grantlens.sources.writers import run_concurrently
 from grantlens.sources.tables import load_applications, load_employees
 
 
@@ -19,18 +20,25 @@ def size_like(employees: DataFrame) -> int:
     return max(10, employees.count() // 10 * 10)
 
 
-def write_synthetic(spark: SparkSession, tables: dict, target: str) -> DataFrame:
-    """Replace the four tables under ``target``; return ``(table_name, row_count)``
-    counted from the written data."""
-    counts = []
-    for name in TABLE_NAMES:
-        written = publish(spark, tables[name], os.path.join(target, name))
-        counts.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def write_synthetic(spark: SparkSession, employees: DataFrame, applications: DataFrame, n: int,
+                    seed: int, target: str) -> DataFrame:
+    """Generate and write the four tables under ``target``; return
+    ``(table_name, row_count)`` counted from the written data.
+
+    Employees and applications are written first (concurrently) and the later tables
+    are generated from the written ones, so no generation step runs twice and each
+    table's lineage starts at a stored dataset.
+    """
+    path = {name: os.path.join(target, name) for name in TABLE_NAMES}
+    emp, apps = run_concurrently([
+        lambda: publish(spark, synth.synth_employees(employees, n, seed), path["employees"]),
+        lambda: publish(spark, synth.synth_applications(applications, employees, seed), path["applications"]),
+    ])
+    ents = publish(spark, synth.synth_entitlements(apps, seed), path["entitlements"])
+    grants = publish(spark, synth.synth_assignments(emp, apps, ents, seed, AS_OF), path["access_assignments"])
+    written = {"employees": emp, "applications": apps, "entitlements": ents, "access_assignments": grants}
+    rows = run_concurrently([(lambda name=name: (name, written[name].count())) for name in TABLE_NAMES])
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def synthesize_access_tables(spark: SparkSession, location: str, n: int | None = None, seed: int = SEED,
@@ -42,4 +50,4 @@ def synthesize_access_tables(spark: SparkSession, location: str, n: int | None =
     employees = load_employees(spark, location)
     applications = load_applications(spark, location)
     n = size_like(employees) if n is None else int(n)
-    return write_synthetic(spark, synth.synthesize(employees, applications, n, seed, AS_OF), target)
+    return write_synthetic(spark, employees, applications, n, seed, target)

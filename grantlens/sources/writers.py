@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.model import TABLE_NAMES, TYPED_SCHEMAS, AccessTables
 from grantlens.sources.tables import csv_options
@@ -35,20 +35,37 @@ def read_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
     return reader.load(path)
 
 
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark jobs (zero-argument callables) from a few threads and
+    return their results in order.
+
+    Spark schedules jobs from several threads side by side, so small jobs that each
+    use a few tasks share the executors instead of queueing.  The first failure is
+    raised after every started job has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def write_tables(spark: SparkSession, tables: AccessTables, target: str, fmt: str = "parquet",
                  source: str | None = None) -> DataFrame:
     """Replace the four tables under ``target`` and return ``(table_name, row_count)``
-    counted by reading the written data back."""
+    counted by reading the written data back.  The four writes run as concurrent jobs."""
     if source is not None and _same_location(source, target):
         raise ValueError("refusing to write tables over the location they are read from")
-    rows = []
-    for name in TABLE_NAMES:
-        path = os.path.join(target, name)
-        write_dataset(tables.table(name), path, fmt)
-        rows.append((name, read_written(spark, path, TYPED_SCHEMAS[name], fmt)))
-    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name, df in rows]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+
+    def write_one(name):
+        def run():
+            path = os.path.join(target, name)
+            write_dataset(tables.table(name), path, fmt)
+            return name, read_written(spark, path, TYPED_SCHEMAS[name], fmt).count()
+        return run
+
+    rows = run_concurrently([write_one(name) for name in TABLE_NAMES])
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
