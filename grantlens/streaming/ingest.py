@@ -2,14 +2,14 @@
 
 Rows with a NULL employee_id, entitlement_id or granted_date (after typing) are
 quarantined as they arrive.  The remaining rows are deduplicated across all arrivals
-(exact repeats collapse even when they come in different files), then grouped by
-the (employee_id, entitlement_id) pair.  Each micro-batch emits the pairs it changed,
-with their distinct versions, and writes them as that batch's change set.
-
-The clean table is the latest change of every pair: a pair with one version is a
-clean row; a pair with two or more is quarantined, every version of it, even if an
-earlier batch had published it as clean.  :func:`read_ingested_stream` resolves the
-table from the change sets at any time, also while the stream runs, and
+(exact repeats collapse even when they come in different files; the state holds one
+key per distinct row), and each micro-batch writes the distinct rows it saw first as
+its own change set, keyed by batch id so a replayed batch rewrites the same files.
+
+A pair with one distinct row is a clean row; a pair with two or more is quarantined,
+every version of it, even if an earlier batch had published it as clean.
+:func:`read_ingested_stream` resolves the table from the change sets at any time, also
+while the stream runs, with one count per pair (no group is ever collected), and
 :func:`compact` writes the resolved table and quarantine as plain datasets.
 """
 
@@ -53,51 +53,39 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str,
     q_nulls = (nulls.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", os.path.join(checkpoint, "nulls"))
                .option("path", os.path.join(target, "_quarantine_nulls")))
-    versions = (rows.where(~missing).dropDuplicates(COLUMNS)
-                .groupBy(*KEY)
-                .agg(F.count(F.lit(1)).cast("bigint").alias("versions"),
-                     F.collect_list(F.struct("granted_date", "last_used_date")).alias("rows")))
+    first_seen = rows.where(~missing).dropDuplicates(COLUMNS)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         # Replaying a batch after a stop rewrites the same change set: idempotent.
-        out = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_dataset(out, os.path.join(target, "_changes", f"batch_id={batch_id}"))
+        write_dataset(batch, os.path.join(target, "_changes", f"batch_id={batch_id}"))
 
-    q_pairs = (versions.writeStream.outputMode("update")
-               .option("checkpointLocation", os.path.join(checkpoint, "pairs"))
-               .foreachBatch(write_changes))
+    q_rows = (first_seen.writeStream.outputMode("append")
+              .option("checkpointLocation", os.path.join(checkpoint, "rows"))
+              .foreachBatch(write_changes))
     if available_now:
         q_nulls = q_nulls.trigger(availableNow=True)
-        q_pairs = q_pairs.trigger(availableNow=True)
-    return [q_nulls.start(), q_pairs.start()]
+        q_rows = q_rows.trigger(availableNow=True)
+    return [q_nulls.start(), q_rows.start()]
 
 
-def _latest(spark: SparkSession, target: str) -> DataFrame:
+def _versions(spark: SparkSession, target: str) -> DataFrame:
+    """Every distinct row seen so far with the number of distinct rows of its pair."""
     changes_dir = os.path.join(target, "_changes")
     if not os.path.isdir(changes_dir):
-        schema = ("employee_id bigint, entitlement_id bigint, versions bigint, "
-                  "rows array<struct<granted_date:date,last_used_date:date>>, batch_id bigint")
-        return spark.createDataFrame([], schema)
-    changes = spark.read.option("basePath", changes_dir).parquet(changes_dir)
-    newest = Window.partitionBy(*KEY).orderBy(F.desc("batch_id"))
-    return (changes.withColumn("_rank", F.row_number().over(newest))
-            .where(F.col("_rank") == 1).drop("_rank"))
+        return spark.createDataFrame([], TYPED_SCHEMAS[ASSIGNMENTS]).withColumn("_versions", F.lit(0).cast("bigint"))
+    seen = (spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).option("basePath", changes_dir)
+            .parquet(changes_dir).select(*COLUMNS))
+    return seen.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
 
 
 def read_ingested_stream(spark: SparkSession, target: str) -> DataFrame:
     """The clean assignment table as of the last committed micro-batch."""
-    latest = _latest(spark, target)
-    return (latest.where(F.col("versions") == 1)
-            .select(*KEY, F.col("rows")[0]["granted_date"].alias("granted_date"),
-                    F.col("rows")[0]["last_used_date"].alias("last_used_date")))
+    return _versions(spark, target).where(F.col("_versions") == 1).select(*COLUMNS)
 
 
 def read_quarantine_stream(spark: SparkSession, target: str) -> DataFrame:
     """Quarantined rows: NULL required columns and every version of conflicting pairs."""
-    latest = _latest(spark, target)
-    conflicts = (latest.where(F.col("versions") > 1)
-                 .select(*KEY, F.explode("rows").alias("r"))
-                 .select(*KEY, "r.granted_date", "r.last_used_date")
+    conflicts = (_versions(spark, target).where(F.col("_versions") > 1)
                  .select(F.lit(ASSIGNMENTS).alias("table_name"), F.lit(REASON_KEY).alias("reason"),
                          _row_json().alias("row_json")))
     nulls_dir = os.path.join(target, "_quarantine_nulls")
