@@ -322,3 +322,11 @@ def upsert_assignments_incremental(spark: SparkSession, location: str) -> DataFr
     raw = tables.read_raw(spark, location, "access_assignments")
     delivery_id = os.path.realpath(tables.table_path(location, "access_assignments"))
     return upsert.upsert_deliveries(spark, table, [(delivery_id, raw)])
+
+
+def orphan_account_access(spark: SparkSession, location: str) -> DataFrame:
+    return audits.orphan_account_access(_t(spark, location))
+
+
+def retired_application_access(spark: SparkSession, location: str) -> DataFrame:
+    return audits.retired_application_access(_t(spark, location))

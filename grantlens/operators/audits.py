@@ -202,3 +202,35 @@ def raw_dormant_filter(as_of: DateLike = AS_OF, dormant_days: int = DORMANT_DAYS
 
 def as_of_literal(as_of: DateLike) -> Column:
     return F.lit(as_date(as_of))
+
+
+def orphan_account_access(t: AccessTables) -> DataFrame:
+    """Assignments held by an employee id with no HR record: accounts nobody owns.
+
+    The roster is anti-joined on the pre-aggregated (employee, entitlement) pairs, so
+    the shuffle on ``employee_id`` carries each pair once; entitlements and their
+    application are looked up in the catalog (left joins, so an unknown entitlement
+    still shows).  ``assignment_rows`` counts the pair's rows, repeats included.
+    """
+    pairs = (t.access_assignments.groupBy("employee_id", "entitlement_id")
+             .agg(F.count(F.lit(1)).cast("bigint").alias("assignment_rows"),
+                  F.max("last_used_date").alias("last_used_date")))
+    orphans = pairs.join(t.employees.select("employee_id"), "employee_id", "left_anti")
+    ents = t.entitlement_dim().select("entitlement_id", "app_id", "entitlement_name")
+    apps = t.application_dim().select("app_id", "app_name")
+    return (orphans.join(ents, "entitlement_id", "left").join(apps, "app_id", "left")
+            .select("employee_id", "entitlement_id", "entitlement_name", "app_name",
+                    "assignment_rows", "last_used_date"))
+
+
+def retired_application_access(t: AccessTables) -> DataFrame:
+    """Assignments on applications whose status is exactly ``retired``, with holder.
+
+    Retired applications are a handful of catalog rows, so they are filtered before
+    the broadcast join and the fact table is matched against very few entitlements.
+    """
+    retired = t.catalog().where(F.col("app_status") == F.lit("retired"))
+    return (t.access_assignments.join(retired, "entitlement_id", "inner")
+            .join(_roster(t), "employee_id", "left")
+            .select("employee_id", "employee_name", "employee_status", "app_id", "app_name",
+                    "entitlement_name", "granted_date", "last_used_date"))
