@@ -7,8 +7,6 @@ default policy (as-of day 2026-09-01, 180 dormant days, IT Ops exempt, role thre
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import audits, breakdowns, integrity, report, roles, summary, synth
@@ -320,7 +318,7 @@ def upsert_assignments_incremental(spark: SparkSession, location: str) -> DataFr
     path, into the consolidated table published for it."""
     table = default_target(spark, location, "consolidated_incremental")
     raw = tables.read_raw(spark, location, "access_assignments")
-    delivery_id = os.path.realpath(tables.table_path(location, "access_assignments"))
+    delivery_id = tables.table_path(location, "access_assignments", spark=spark)
     return upsert.upsert_deliveries(spark, table, [(delivery_id, raw)])
 
 

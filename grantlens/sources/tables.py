@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from grantlens.functions.dates import parse_date_columns
@@ -28,12 +29,31 @@ FORMATS = ("parquet", "csv", "json")
 _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
 
 
-def table_path(location: str, table: str, fmt: str = "parquet") -> str:
-    """Path of one table under ``location``; a bare name is accepted as well."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Spark's own file listing, so it works for
+    every filesystem the cluster can read (local, HDFS, object stores)."""
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+
+
+def table_path(location: str, table: str, fmt: str = "parquet", spark: SparkSession | None = None) -> str:
+    """Path of one table under ``location``: ``<table>.<ext>`` (a file or a folder of
+    part files), else a folder named ``<table>``."""
     with_ext = os.path.join(location, table + _EXTENSIONS[fmt])
-    if os.path.exists(with_ext) or not os.path.exists(os.path.join(location, table)):
+    bare = os.path.join(location, table)
+    if spark is None:
+        exists = os.path.exists
+    else:
+        def exists(p):
+            return path_exists(spark, p)
+    if exists(with_ext) or not exists(bare):
         return with_ext
-    return os.path.join(location, table)
+    return bare
 
 
 def csv_options() -> dict:
@@ -48,7 +68,7 @@ def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; expected one of {FORMATS}")
     schema = RAW_SCHEMAS[table]
-    path = table_path(location, table, fmt)
+    path = table_path(location, table, fmt, spark)
     if fmt == "csv":
         text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
         df = spark.read.schema(text_schema).options(**csv_options()).csv(path)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grantlens.model import ASSIGNMENTS, TYPED_SCHEMAS
 from grantlens.plans.ingest import REASON_KEY, REASON_NULL, required_columns
+from grantlens.sources.tables import path_exists
 from grantlens.sources.writers import write_dataset
 from grantlens.streaming.jobs import _prefer_rocksdb, typed
 
@@ -71,7 +72,7 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str,
 def _versions(spark: SparkSession, target: str) -> DataFrame:
     """Every distinct row seen so far with the number of distinct rows of its pair."""
     changes_dir = os.path.join(target, "_changes")
-    if not os.path.isdir(changes_dir):
+    if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], TYPED_SCHEMAS[ASSIGNMENTS]).withColumn("_versions", F.lit(0).cast("bigint"))
     seen = (spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).option("basePath", changes_dir)
             .parquet(changes_dir).select(*COLUMNS))
@@ -89,7 +90,7 @@ def read_quarantine_stream(spark: SparkSession, target: str) -> DataFrame:
                  .select(F.lit(ASSIGNMENTS).alias("table_name"), F.lit(REASON_KEY).alias("reason"),
                          _row_json().alias("row_json")))
     nulls_dir = os.path.join(target, "_quarantine_nulls")
-    if os.path.isdir(nulls_dir):
+    if path_exists(spark, nulls_dir):
         return spark.read.parquet(nulls_dir).unionByName(conflicts)
     return conflicts
 
