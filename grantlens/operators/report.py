@@ -29,9 +29,10 @@ WIDTH_PADDING = 4
 MIN_WIDTH = 12
 
 
-def report_summary(t: AccessTables) -> DataFrame:
-    """The six review counts in position order, without the position."""
-    return (risk_summary(t, AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS)
+def report_summary(t: AccessTables, known: dict | None = None) -> DataFrame:
+    """The six review counts in position order, without the position.  ``known`` passes
+    counts already computed (see :func:`risk_summary`)."""
+    return (risk_summary(t, AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS, known)
             .select("metric", F.col("value").alias("count_value"), "risk_level", "description"))
 
 

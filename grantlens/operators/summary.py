@@ -74,18 +74,28 @@ SUMMARY_LABELS = (
 
 
 def risk_summary(t: AccessTables, as_of: DateLike = AS_OF, dormant_days: int = DORMANT_DAYS,
-                 exempt_departments: Iterable[str] = EXEMPT_DEPARTMENTS) -> DataFrame:
+                 exempt_departments: Iterable[str] = EXEMPT_DEPARTMENTS,
+                 known: dict | None = None) -> DataFrame:
     """The six counts stacked with fixed labels: position, metric, value, risk_level,
-    description.  The dormancy label follows ``dormant_days``."""
+    description.  The dormancy label follows ``dormant_days``.
+
+    ``known`` maps a position to a count already computed with the same policy (for
+    example the row count of a written mover dataset), which is then used instead of
+    computing it again.
+    """
     exempt = tuple(exempt_departments)
-    counts = [
-        total_employees(t),
-        active_employees(t),
-        leavers_with_access(t),
-        dormant_assignments(t, as_of, dormant_days),
-        unused_application_count(t),
-        mover_issue_count(t, exempt),
-    ]
+    builders = {
+        1: lambda: total_employees(t),
+        2: lambda: active_employees(t),
+        3: lambda: leavers_with_access(t),
+        4: lambda: dormant_assignments(t, as_of, dormant_days),
+        5: lambda: unused_application_count(t),
+        6: lambda: mover_issue_count(t, exempt),
+    }
+    spark = t.employees.sparkSession
+    known = known or {}
+    counts = [spark.createDataFrame([(int(known[pos]),)], "value bigint") if pos in known else builders[pos]()
+              for pos in sorted(builders)]
     parts = []
     for (pos, metric, level, desc), df in zip(SUMMARY_LABELS, counts):
         value = df.columns[0]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
 from grantlens.model import AccessTables
 from grantlens.operators import audits
-from grantlens.operators.report import SECTIONS, with_headers
+from grantlens.operators.report import SECTIONS, report_summary, with_headers
 from grantlens.plans.publish import check_target, default_target, publish
 from grantlens.sources.writers import run_concurrently
 from grantlens.sources.tables import load_tables
@@ -66,12 +66,18 @@ MANIFEST_SCHEMA = T.StructType([
 def publish_review(spark: SparkSession, t: AccessTables, target: str, fmt: str = "parquet") -> DataFrame:
     """Write the six sections under ``target/sections/<position>`` with display
     headers, then the manifest under ``target/manifest``; return the manifest."""
-    def write_section(s):
+    def write_section(s, frame):
         path = os.path.join(target, "sections", f"{s.position}")
         return lambda: (s.position, s.name, s.high_risk,
-                        publish(spark, with_headers(s.build(t), s.headers), path, fmt).count())
-
-    rows = run_concurrently([write_section(s) for s in SECTIONS])
+                        publish(spark, with_headers(frame, s.headers), path, fmt).count())
+
+    first, rest = SECTIONS[0], SECTIONS[1:]
+    rows = run_concurrently([write_section(s, s.build(t)) for s in rest])
+    # The Summary's unused-application and mover counts are the row counts of the
+    # Cleanup Candidates and Mover Issues sections just written: no second pass.
+    written = {pos: n for pos, _, _, n in rows}
+    summary = report_summary(t, known={5: written[4], 6: written[5]})
+    rows = [write_section(first, summary)()] + rows
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     return publish(spark, manifest, os.path.join(target, "manifest"), "parquet")
 

@@ -122,5 +122,8 @@ def test_report_manifest_written_last(spark):
         written = spark.read.parquet(os.path.join(target, "sections", str(s.position)))
         assert written.count() == n
         assert written.columns == [s.headers.get(c, c) for c in s.build(load_tables(spark, location)).columns]
+    summary = spark.read.parquet(os.path.join(target, "sections", "1"))
+    direct = report.report_summary(load_tables(spark, location))
+    assert [tuple(r) for r in summary.collect()] == [tuple(r) for r in direct.collect()]
     sections = os.path.getmtime(os.path.join(target, "sections", "6"))
     assert os.path.getmtime(os.path.join(target, "manifest")) >= sections
