@@ -120,3 +120,8 @@ def report_column_widths(t: AccessTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def build_report(t: AccessTables) -> dict:
+    """The six sections by name, each with its display headers as column names."""
+    return {s.name: with_headers(s.build(t), s.headers) for s in SECTIONS}

@@ -3,6 +3,7 @@
 from grantlens.sources.tables import (
     load_access_assignments,
     load_applications,
+    load_catalog_tables,
     load_employees,
     load_entitlements,
     load_tables,
@@ -16,6 +17,7 @@ from grantlens.sources.sql import register_views, run_sql
 __all__ = [
     "load_access_assignments",
     "load_applications",
+    "load_catalog_tables",
     "load_employees",
     "load_entitlements",
     "load_tables",

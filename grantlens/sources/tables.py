@@ -115,3 +115,14 @@ def tables_from_raw(raw: dict) -> AccessTables:
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> AccessTables:
     """The four typed tables of one snapshot."""
     return tables_from_raw({name: read_raw(spark, location, name, fmt) for name in TABLE_NAMES})
+
+
+def load_catalog_tables(spark: SparkSession, database: str | None = None) -> AccessTables:
+    """The four typed tables from tables registered in the session catalog (for
+    example a metastore database), columns cast to the fixed raw schema."""
+    raw = {}
+    for name in TABLE_NAMES:
+        qualified = f"{database}.{name}" if database else name
+        df = spark.table(qualified)
+        raw[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
+    return tables_from_raw(raw)

@@ -127,3 +127,15 @@ def test_report_manifest_written_last(spark):
     assert [tuple(r) for r in summary.collect()] == [tuple(r) for r in direct.collect()]
     sections = os.path.getmtime(os.path.join(target, "sections", "6"))
     assert os.path.getmtime(os.path.join(target, "manifest")) >= sections
+
+
+def test_catalog_tables_and_report_dict(spark, odd):
+    for name in TABLE_NAMES:
+        odd.raw[name].createOrReplaceTempView(name)
+    from grantlens.sources import load_catalog_tables
+    t = load_catalog_tables(spark)
+    for name in TABLE_NAMES:
+        assert rows(t.table(name).toPandas()) == rows(odd.table(name).toPandas())
+    sections = report.build_report(t)
+    assert list(sections) == [s.name for s in report.SECTIONS]
+    assert sections["Summary"].columns == ["Metric", "Count / Value", "Risk Level", "Description"]
