@@ -149,3 +149,31 @@ def test_role_threshold_and_zero_coverage(spark):
     assert none.columns == ["department", "proposed_role_name", "entitlements_included", "employees_covered"]
     low = {r.department: r.covered_employees for r in roles.role_coverage(t, 0.6).collect()}
     assert low["Ops"] == 3  # A, B and C are all held only by persons 3 to 5
+
+
+def _python_rule(text):
+    """The date rule written out in plain Python, for comparison."""
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text[:10]):
+        return None
+    try:
+        return D(int(text[:4]), int(text[5:7]), int(text[8:10]))
+    except ValueError:
+        return None
+
+
+def test_date_rule_against_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    pieces = ["", " ", "T08:00:00Z", " 14:22:10", "x", "-01"]
+    texts = []
+    for _ in range(2000):
+        y = rng.choice([rng.randint(1900, 2100), rng.randint(1000, 9999)])
+        m = rng.randint(0, 13)
+        d = rng.randint(0, 32)
+        sep = rng.choice(["-", "-", "-", "/", "."])
+        width = rng.choice([2, 2, 2, 1])
+        texts.append(f"{y:04d}{sep}{m:0{width}d}-{d:02d}{rng.choice(pieces)}")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["d"] for r in df.select(parse_date("t").alias("d")).collect()]
+    assert got == [_python_rule(t) for t in texts]
