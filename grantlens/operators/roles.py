@@ -8,10 +8,11 @@ hold every name of the role.  This is a per-item frequency cut, not itemset mini
 Plan shape: active holdings are reduced to distinct (employee, department, name)
 triples, shuffled on all three columns so one hot department or name never lands
 in a single task.  Coverage is a count per (department, name).  The qualifying
-names are a small derived set (bounded by departments x catalog names); the planner
-broadcasts it, by static estimate or at runtime under AQE, to the holdings, so
-relational division is a join and two counts - never a per-department loop and
-never a whole department in one task.
+names are a derived set of at most (departments of active staff) x (names in the
+catalog) rows; when that product is proven below ``ROLE_NAMES_BROADCAST_MAX_ROWS`` the
+set is broadcast to the triples, so they are not shuffled a second time; beyond it
+the join shuffles.  Relational division is then a join and two counts - never a
+per-department loop and never a whole department in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,21 @@ from grantlens.functions.text import coverage_text
 from grantlens.model import ACTIVE, AccessTables
 
 
+# Largest (department, name) set broadcast to the held triples: a few MB.
+ROLE_NAMES_BROADCAST_MAX_ROWS = 250_000
+
+
+def _role_names(t: AccessTables, names: DataFrame) -> DataFrame:
+    """``names`` (a subset of department x catalog name pairs), broadcast when the
+    product of active departments and catalog names proves it small."""
+    key = "role_names"
+    if key not in t._small:
+        n_names = t.entitlement_dim().select("entitlement_name").distinct().count()
+        n_depts = _active_roster(t).select("department").distinct().count()
+        t._small[key] = n_names * n_depts <= ROLE_NAMES_BROADCAST_MAX_ROWS
+    return F.broadcast(names) if t._small[key] else names
+
+
 def _active_roster(t: AccessTables) -> DataFrame:
     return t.employees.where(F.col("status") == F.lit(ACTIVE)).select("employee_id", "department")
 
@@ -110,7 +126,7 @@ def _sweep(t: AccessTables, thresholds: Sequence[float]) -> DataFrame:
                  for i, th in enumerate(ths)]
     sizes = candidates.groupBy("department").agg(
         F.first("total_dept_employees").alias("total_employees"), *size_cols)
-    held_cov = held.join(candidates.select("department", "entitlement_name", "coverage_pct"),
+    held_cov = held.join(_role_names(t, candidates.select("department", "entitlement_name", "coverage_pct")),
                          ["department", "entitlement_name"], "inner")
     per_emp = held_cov.groupBy("employee_id", "department").agg(*[
         F.count_if(F.col("coverage_pct") >= F.lit(th)).cast("bigint").alias(f"h{i}")
@@ -160,7 +176,7 @@ def role_gap_analysis(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> Dat
     """
     qualifying = qualifying_entitlements(t, threshold).select("department", "entitlement_name")
     defs = _definitions_from(qualifying).select("department", "entitlements")
-    held_role = (held_names(t).join(qualifying, ["department", "entitlement_name"], "left_semi")
+    held_role = (held_names(t).join(_role_names(t, qualifying), ["department", "entitlement_name"], "left_semi")
                  .groupBy("employee_id", "department")
                  .agg(F.collect_set("entitlement_name").alias("held")))
     staff = _active_roster(t).join(defs, "department", "inner")
@@ -177,7 +193,7 @@ def role_excess_access(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> Da
     role_depts = qualifying.select("department").distinct()
     return (held_names(t)
             .join(role_depts, "department", "left_semi")
-            .join(qualifying, ["department", "entitlement_name"], "left_anti")
+            .join(_role_names(t, qualifying), ["department", "entitlement_name"], "left_anti")
             .select("employee_id", "department", "entitlement_name"))
 
 
