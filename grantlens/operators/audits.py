@@ -124,10 +124,12 @@ def apps_with_active_holder(t: AccessTables) -> DataFrame:
     """Distinct ``app_id`` of applications held by at least one active employee."""
     active = t.employees.where(F.col("status") == F.lit(ACTIVE)).select("employee_id")
     ents = t.entitlement_dim().where(F.col("app_id").isNotNull()).select("entitlement_id", "app_id")
-    held = (t.access_assignments.select("employee_id", "entitlement_id")
-            .join(ents, "entitlement_id", "inner")
-            .join(active, "employee_id", "left_semi"))
-    return held.select("app_id").distinct()
+    # Distinct (employee, application) pairs first: a hot account collapses map-side
+    # before the shuffle on employee_id.
+    pairs = (t.access_assignments.select("employee_id", "entitlement_id")
+             .join(ents, "entitlement_id", "inner")
+             .select("employee_id", "app_id").distinct())
+    return pairs.join(active, "employee_id", "left_semi").select("app_id").distinct()
 
 
 def unused_applications_rows(t: AccessTables) -> DataFrame:
@@ -185,7 +187,7 @@ def entitlements_per_application(t: AccessTables) -> DataFrame:
 def employees_without_access(t: AccessTables) -> DataFrame:
     """Active employees who hold no assignment row at all (any entitlement counts)."""
     return (t.employees.where(F.col("status") == F.lit(ACTIVE))
-            .join(t.access_assignments.select("employee_id"), "employee_id", "left_anti")
+            .join(t.access_assignments.select("employee_id").distinct(), "employee_id", "left_anti")
             .select("employee_id", "name", "department", "hire_date"))
 
 

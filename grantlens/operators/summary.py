@@ -39,8 +39,9 @@ def active_employees(t: AccessTables) -> DataFrame:
 def leavers_with_access(t: AccessTables) -> DataFrame:
     """Distinct leavers holding at least one assignment row, on any entitlement."""
     leavers = t.employees.where(F.col("status") == F.lit(LEAVER)).select("employee_id")
-    holders = t.access_assignments.select("employee_id").join(leavers, "employee_id", "left_semi")
-    return holders.agg(F.count_distinct("employee_id").cast("bigint").alias("leavers_with_access"))
+    holders = (t.access_assignments.select("employee_id").distinct()
+               .join(leavers, "employee_id", "left_semi"))
+    return holders.agg(F.count(F.lit(1)).cast("bigint").alias("leavers_with_access"))
 
 
 def dormant_assignments(t: AccessTables, as_of: DateLike = AS_OF,
