@@ -9,7 +9,7 @@ its own change set, keyed by batch id so a replayed batch rewrites the same file
 A pair with one distinct row is a clean row; a pair with two or more is quarantined,
 every version of it, even if an earlier batch had published it as clean.
 :func:`read_ingested_stream` resolves the table from the change sets at any time, also
-while the stream runs, with one count per pair (no group is ever collected), and
+while the stream runs, with a count per pair (partially aggregated; no group is ever collected), and
 :func:`compact` writes the resolved table and quarantine as plain datasets.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlens.model import ASSIGNMENTS, TYPED_SCHEMAS
@@ -69,24 +69,30 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str,
     return [q_nulls.start(), q_rows.start()]
 
 
-def _versions(spark: SparkSession, target: str) -> DataFrame:
-    """Every distinct row seen so far with the number of distinct rows of its pair."""
+def _seen(spark: SparkSession, target: str) -> DataFrame:
+    """Every distinct row seen so far."""
     changes_dir = os.path.join(target, "_changes")
     if not path_exists(spark, changes_dir):
-        return spark.createDataFrame([], TYPED_SCHEMAS[ASSIGNMENTS]).withColumn("_versions", F.lit(0).cast("bigint"))
-    seen = (spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).option("basePath", changes_dir)
+        return spark.createDataFrame([], TYPED_SCHEMAS[ASSIGNMENTS])
+    return (spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).option("basePath", changes_dir)
             .parquet(changes_dir).select(*COLUMNS))
-    return seen.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
+
+
+def _conflicting(seen: DataFrame) -> DataFrame:
+    return (seen.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions"))
+            .where(F.col("_versions") > 1).select(*KEY))
 
 
 def read_ingested_stream(spark: SparkSession, target: str) -> DataFrame:
     """The clean assignment table as of the last committed micro-batch."""
-    return _versions(spark, target).where(F.col("_versions") == 1).select(*COLUMNS)
+    seen = _seen(spark, target)
+    return seen.join(_conflicting(seen), KEY, "left_anti").select(*COLUMNS)
 
 
 def read_quarantine_stream(spark: SparkSession, target: str) -> DataFrame:
     """Quarantined rows: NULL required columns and every version of conflicting pairs."""
-    conflicts = (_versions(spark, target).where(F.col("_versions") > 1)
+    seen = _seen(spark, target)
+    conflicts = (seen.join(_conflicting(seen), KEY, "left_semi")
                  .select(F.lit(ASSIGNMENTS).alias("table_name"), F.lit(REASON_KEY).alias("reason"),
                          _row_json().alias("row_json")))
     nulls_dir = os.path.join(target, "_quarantine_nulls")
