@@ -32,6 +32,10 @@ _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Spark's own file listing, so it works for
     every filesystem the cluster can read (local, HDFS, object stores)."""
+    scheme = path.split("://", 1)[0] if "://" in path else ""
+    if scheme in ("", "file"):
+        # A local or mounted path: the operating system answers without a Spark job.
+        return os.path.exists(path[len("file://"):] if scheme else path)
     try:
         spark.read.format("binaryFile").load(path)
         return True
