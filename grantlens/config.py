@@ -7,8 +7,6 @@ reference day is a fixed parameter, never the wall clock, so results are repeata
 from __future__ import annotations
 
 import datetime as _dt
-import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +35,3 @@ def shared_dir(spark: SparkSession) -> str:
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path
-
-
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A fresh location under the shared folder for one run of one job."""
-    return os.path.join(shared_dir(spark), "grantlens", purpose, uuid.uuid4().hex)

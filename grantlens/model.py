@@ -162,7 +162,3 @@ class AccessTables:
                            self.catalog_broadcast_max_rows, raw)
         out._small = self._small
         return out
-
-
-def empty_frame(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

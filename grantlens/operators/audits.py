@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
 from grantlens.functions.dates import (
     DateLike,
-    as_date,
     cutoff_day,
     date_on_or_before,
     day_literal,
@@ -202,10 +201,6 @@ def raw_dormant_filter(as_of: DateLike = AS_OF, dormant_days: int = DORMANT_DAYS
     return date_on_or_before("last_used_date", cutoff_day(as_of, dormant_days))
 
 
-def as_of_literal(as_of: DateLike) -> Column:
-    return F.lit(as_date(as_of))
-
-
 def orphan_account_access(t: AccessTables) -> DataFrame:
     """Assignments held by an employee id with no HR record: accounts nobody owns.
 

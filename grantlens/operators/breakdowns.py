@@ -32,10 +32,6 @@ def _estimate_distinct(col: str, lg_k: int) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
-def _sum0(col: str) -> F.Column:
-    return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
-
-
 def department_risk_summary(t: AccessTables, as_of: DateLike = AS_OF, dormant_days: int = DORMANT_DAYS,
                             exempt_departments: Iterable[str] = EXEMPT_DEPARTMENTS) -> DataFrame:
     """Per current department: employees, active employees, leavers holding access,
