@@ -21,12 +21,12 @@ def id_remainder(column: str, modulus: int) -> Column:
 def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
     """About ``per_label`` rows of each label, all of them where there are fewer.
 
-    The rows are chosen by a hash of ``key``, so a rerun picks the same ones.  The
-    counts it joins have one row per label.
+    The rows are chosen by a hash of ``key``, so a rerun picks the same ones.  Labels must
+    be few, as those of classes are: their counts are broadcast.
     """
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(label, "_label")
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return (rows.join(counts, F.col(label) == F.col("_label"))
+    return (rows.join(F.broadcast(counts), F.col(label) == F.col("_label"))
             .where(draw < F.lit(float(per_label)) / F.col("_n"))
             .drop("_label", "_n"))
 

@@ -13,14 +13,18 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
+from tokenizers import Tokenizer
 
 CAPACITY = 2048
 END_MARK = 0
@@ -28,6 +32,13 @@ MEMO_WORDS = 400_000       # words whose ids a task remembers
 LONGEST_WORD = 64          # letters of a remembered word
 SEGMENT_CHARS = 1 << 20
 
+# Byte-level vocabularies write printable bytes as themselves and number the others from 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+# How byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _UNSAFE = re.compile(r"\s \s|\s $|<\|")
 
@@ -37,18 +48,23 @@ class WordIds(dict):
 
     Byte-level BPE never merges across a single space between words, so a text's ids are
     those of its words.  Runs of white space and special tokens go through ``encode`` whole.
+    The merges of a single word are run by tiktoken, several times faster with the same
+    vocabulary; ids must follow the order of the merges, as they do in such vocabularies.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        signs = {chr(BYTE_SIGNS.get(b, b)): b for b in range(256)}
+        ranks = {bytes(signs[c] for c in token): i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                 if all(c in signs for c in token) and i not in self.tokenizer.get_added_tokens_decoder()}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        ids = array("I", self.words.encode_ordinary(" " + word)).tobytes()
         if len(word) <= LONGEST_WORD:
             if len(self) >= MEMO_WORDS:
                 self.clear()
@@ -69,6 +85,12 @@ class WordIds(dict):
         return b"".join(parts)
 
 
+@lru_cache(1)
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One memory of words for all tasks that a worker process runs."""
+    return WordIds(tokenizer_file)
+
+
 def _pieces(ids: bytes, capacity: int) -> Iterator[tuple[int, bytes]]:
     """Start and ids of each piece; only the first may be shorter than ``capacity``."""
     total = len(ids) // 4
@@ -114,7 +136,7 @@ def pack_documents(rows: DataFrame, tokenizer_file: str, text: str = "text", key
 
     @pandas_udf(f"array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint{more}>>")
     def tokenise(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(tokenizer_file)
+        words = word_ids(tokenizer_file)
         end = np.array([END_MARK], dtype="<u4").tobytes()
         for part in parts:
             yield part.map(lambda text: [
