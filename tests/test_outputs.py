@@ -19,7 +19,7 @@ from grantlens.sources.tables import load_tables
 from grantlens.sources.writers import write_tables
 
 from compare import assert_same, rows
-from conftest import data_root
+from table_folders import data_root
 
 
 @pytest.fixture(scope="module")

@@ -11,7 +11,7 @@ from grantlens import jobs
 from grantlens.operators import reference_sql, reference_sql_names
 
 from compare import assert_same, duck
-from conftest import data_root
+from table_folders import data_root
 
 NAMES = reference_sql_names()
 

@@ -11,7 +11,7 @@ from grantlens.operators import audits
 from grantlens.sources.tables import load_tables
 
 from compare import assert_same, rows
-from conftest import data_root
+from table_folders import data_root
 
 
 def test_stream_job_rerun_repeats_nothing(spark):

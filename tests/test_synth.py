@@ -12,7 +12,7 @@ from grantlens.model import AccessTables
 from grantlens.operators import integrity, synth
 from grantlens.sources.tables import load_applications, load_employees
 
-from conftest import data_root
+from table_folders import data_root
 
 N = 10_000
 

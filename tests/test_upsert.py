@@ -11,7 +11,7 @@ from grantlens.plans import upsert
 from grantlens.sources.tables import load_tables, read_raw
 
 from compare import assert_same
-from conftest import data_root
+from table_folders import data_root
 
 
 def _table(spark):
