@@ -314,12 +314,10 @@ def synthesize_access_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_assignments_incremental(spark: SparkSession, location: str) -> DataFrame:
-    """Upsert the assignment table under ``location`` as one delivery, named by its
-    path, into the consolidated table published for it."""
+    """Upsert the assignment files under ``location`` that came since the last run into the
+    consolidated table published for it."""
     table = default_target(spark, location, "consolidated_incremental")
-    raw = tables.read_raw(spark, location, "access_assignments")
-    delivery_id = tables.table_path(location, "access_assignments", spark=spark)
-    return upsert.upsert_deliveries(spark, table, [(delivery_id, raw)])
+    return upsert.upsert_new_files(spark, table, tables.table_path(location, "access_assignments", spark=spark))
 
 
 def orphan_account_access(spark: SparkSession, location: str) -> DataFrame:

@@ -14,24 +14,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.config import shared_dir
+from grantlens.sources.paths import overlap, plain_path
 from grantlens.sources.writers import read_written, write_dataset
 
 
-def _same_location(a: str, b: str) -> bool:
-    return os.path.realpath(a.rstrip("/")) == os.path.realpath(b.rstrip("/"))
-
-
 def default_target(spark: SparkSession, location: str, job: str) -> str:
     """Stable output folder of ``job`` for the tables under ``location``."""
-    digest = hashlib.sha1(os.path.realpath(location).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(plain_path(location).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "grantlens", "published", digest, job)
 
 
 def check_target(source: str, target: str) -> None:
     """Refuse a target that is, contains or lies inside the location being read."""
-    s = os.path.realpath(source.rstrip("/"))
-    t = os.path.realpath(target.rstrip("/"))
-    if s == t or t.startswith(s + os.sep) or s.startswith(t + os.sep):
+    if overlap(source, target):
         raise ValueError(f"refusing to write {target!r}: it overlaps the input location {source!r}")
 
 

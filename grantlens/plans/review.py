@@ -1,9 +1,10 @@
 """Publish the audit results and the six-section access review.
 
-Both jobs load the four tables once and derive every dataset from that one bundle, so
-all outputs describe the same snapshot.  Each dataset is written, then counted by
-reading it back; the review's manifest is written last, only after every section, so
-a manifest present means a complete report.
+Both jobs first store the four typed tables beside their output and derive every dataset
+from these, so the inputs are read once and all outputs describe the same snapshot, even
+when the inputs change meanwhile.  Each dataset is written, then counted by reading it
+back.  The review's manifest is emptied first and filled last, so a manifest with rows
+means a complete report.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
-from grantlens.model import AccessTables
+from grantlens.model import TABLE_NAMES, AccessTables
 from grantlens.operators import audits
 from grantlens.operators.report import SECTIONS, report_summary, with_headers
 from grantlens.plans.publish import check_target, default_target, publish
@@ -21,6 +22,14 @@ from grantlens.sources.writers import run_concurrently
 from grantlens.sources.tables import load_tables
 
 
+def stored_inputs(spark: SparkSession, t: AccessTables, target: str) -> AccessTables:
+    """The four tables written under ``target/inputs`` and read from there."""
+    def store(name):
+        return lambda: (name, publish(spark, t.table(name), os.path.join(target, "inputs", name)))
+
+    return AccessTables(**dict(run_concurrently([store(name) for name in TABLE_NAMES])))
+
+
 def audit_frames(t: AccessTables) -> dict:
     """The five audits at the default policy, each sorted as it defines."""
     return {
@@ -38,7 +47,7 @@ def publish_audits(spark: SparkSession, t: AccessTables, target: str, fmt: str =
     A sorted audit is written in its sort order: a global sort range-partitions the
     rows, and part files are numbered in partition order.
     """
-    frames = audit_frames(t)
+    frames = audit_frames(stored_inputs(spark, t, target))
 
     def write_one(name, df):
         return lambda: (name, publish(spark, df, os.path.join(target, name), fmt).count())
@@ -71,6 +80,9 @@ def publish_review(spark: SparkSession, t: AccessTables, target: str, fmt: str =
         return lambda: (s.position, s.name, s.high_risk,
                         publish(spark, with_headers(frame, s.headers), path, fmt).count())
 
+    manifest_path = os.path.join(target, "manifest")
+    publish(spark, spark.createDataFrame([], MANIFEST_SCHEMA), manifest_path)
+    t = stored_inputs(spark, t, target)
     first, rest = SECTIONS[0], SECTIONS[1:]
     rows = run_concurrently([write_section(s, s.build(t)) for s in rest])
     # The Summary's unused-application and mover counts are the row counts of the
@@ -79,7 +91,7 @@ def publish_review(spark: SparkSession, t: AccessTables, target: str, fmt: str =
     summary = report_summary(t, known={5: written[4], 6: written[5]})
     rows = [write_section(first, summary)()] + rows
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    return publish(spark, manifest, os.path.join(target, "manifest"), "parquet")
+    return publish(spark, manifest, manifest_path)
 
 
 def access_review_report(spark: SparkSession, location: str, target: str | None = None,

@@ -13,6 +13,8 @@ from grantlens.plans.publish import check_target, default_target, publish
 from grantlens.sources.writers import run_concurrently
 from grantlens.sources.tables import load_applications, load_employees
 
+EMPLOYEES = 300   # of a synthetic dataset unless its size is given
+
 
 def size_like(employees: DataFrame) -> int:
     """Employees to generate for a dataset as large as ``employees``: its row count,
@@ -41,13 +43,12 @@ def write_synthetic(spark: SparkSession, employees: DataFrame, applications: Dat
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def synthesize_access_tables(spark: SparkSession, location: str, n: int | None = None, seed: int = SEED,
+def synthesize_access_tables(spark: SparkSession, location: str, n: int = EMPLOYEES, seed: int = SEED,
                              target: str | None = None) -> DataFrame:
-    """Synthesize ``n`` employees (default: as many as ``location`` holds) with their
+    """Synthesize ``n`` employees with their
     catalog and grants, vocabularies taken from ``location``, and write them."""
     target = target or default_target(spark, location, "synthetic")
     check_target(location, target)
     employees = load_employees(spark, location)
     applications = load_applications(spark, location)
-    n = size_like(employees) if n is None else int(n)
     return write_synthetic(spark, employees, applications, n, seed, target)

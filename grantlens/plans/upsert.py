@@ -11,8 +11,8 @@ submitted again after a stop is recognised and skipped, so it is applied exactly
 once.  Snapshots are copy-on-write: a delivery rewrites the table once, as one
 shuffle keyed by the pair.
 
-The commit log uses file renames in a POSIX folder (a local disk or a shared mount);
-object stores without atomic rename need a transactional table format instead.
+The commit log links files in a POSIX folder (a local disk or a shared mount) and refuses
+other locations; object stores need a transactional table format instead.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from grantlens.model import ASSIGNMENTS, DATE_COLUMNS
+from grantlens.model import ASSIGNMENTS, DATE_COLUMNS, RAW_SCHEMAS
 from grantlens.functions.dates import parse_date_columns
 from grantlens.operators.breakdowns import consolidate, merge_consolidated
+from grantlens.sources.paths import is_local
 from grantlens.sources.writers import read_written, write_dataset
 
 CONSOLIDATED_SCHEMA = T.StructType([
@@ -43,6 +44,8 @@ def _commits(table: str) -> str:
 
 def current_commit(table: str) -> dict | None:
     """The newest published commit of ``table``, or None for a new table."""
+    if not is_local(table):
+        raise ValueError(f"{table} is neither on a local disk nor on a mounted share")
     folder = _commits(table)
     if not os.path.isdir(folder):
         return None
@@ -68,30 +71,31 @@ def _publish_commit(table: str, commit: dict) -> None:
     staging = os.path.join(folder, f".{commit['version']}.{uuid.uuid4().hex}.tmp")
     with open(staging, "w") as fh:
         json.dump(commit, fh)
-    if os.path.exists(final):
+    try:
+        os.link(staging, final)   # fails when another writer has committed this version
+    except FileExistsError:
+        raise RuntimeError(f"version {commit['version']} of {table} was committed by another writer") from None
+    finally:
         os.remove(staging)
-        raise RuntimeError(f"version {commit['version']} of {table} was committed by another writer")
-    os.replace(staging, final)
 
 
-def apply_delivery(spark: SparkSession, table: str, delivery: DataFrame, delivery_id: str) -> int:
+def apply_delivery(spark: SparkSession, table: str, delivery: DataFrame, *delivery_ids: str) -> int:
     """Upsert the raw assignment rows of ``delivery`` into ``table`` once.
 
-    Returns the version that holds the delivery.  ``delivery_id`` names the delivery
-    (for example its file name); a delivery already applied is not applied again.
+    Returns the version that holds the delivery.  ``delivery_ids`` name what it consists of
+    (for example its files); a delivery applied as a whole before is not applied again.
     """
     commit = current_commit(table)
     applied = list(commit["deliveries"]) if commit else []
-    if delivery_id in applied:
+    if set(delivery_ids) <= set(applied) and commit:
         return commit["version"]
     version = (commit["version"] + 1) if commit else 1
     typed = parse_date_columns(delivery.select("employee_id", "entitlement_id", "granted_date", "last_used_date"),
                                DATE_COLUMNS[ASSIGNMENTS])
     merged = merge_consolidated(read_table(spark, table), consolidate(typed))
-    snapshot = f"v={version}"
-    # A snapshot folder left by an attempt that stopped before committing is replaced.
+    snapshot = f"v={version}-{uuid.uuid4().hex}"   # writers of one version never share a folder
     write_dataset(merged, os.path.join(table, snapshot))
-    _publish_commit(table, {"version": version, "snapshot": snapshot, "deliveries": applied + [delivery_id]})
+    _publish_commit(table, {"version": version, "snapshot": snapshot, "deliveries": applied + list(delivery_ids)})
     return version
 
 
@@ -100,3 +104,19 @@ def upsert_deliveries(spark: SparkSession, table: str, deliveries) -> DataFrame:
     for delivery_id, df in deliveries:
         apply_delivery(spark, table, df, delivery_id)
     return read_table(spark, table)
+
+
+def upsert_new_files(spark: SparkSession, table: str, source: str) -> DataFrame:
+    """Apply the Parquet files under ``source`` that ``table`` does not hold yet; return the table.
+
+    A file is known by its path, size and time of change, so files added between two runs
+    are applied once, and a file written anew counts as a new delivery.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime").collect()
+    commit = current_commit(table)
+    applied = set(commit["deliveries"]) if commit else set()
+    new = {f"{f['path']}|{f['length']}|{f['modificationTime'].isoformat()}": f["path"] for f in files}
+    new = {name: path for name, path in new.items() if name not in applied}
+    if new:
+        apply_delivery(spark, table, spark.read.schema(RAW_SCHEMAS[ASSIGNMENTS]).parquet(*new.values()), *new)
+    return read_table(spark, table)

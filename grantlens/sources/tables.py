@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from grantlens.functions.dates import parse_date_columns
+from grantlens.sources.paths import is_local, plain_path
 from grantlens.model import (
     APPLICATIONS,
     ASSIGNMENTS,
@@ -32,10 +33,8 @@ _EXTENSIONS = {"parquet": ".parquet", "csv": ".csv", "json": ".json"}
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Spark's own file listing, so it works for
     every filesystem the cluster can read (local, HDFS, object stores)."""
-    scheme = path.split("://", 1)[0] if "://" in path else ""
-    if scheme in ("", "file"):
-        # A local or mounted path: the operating system answers without a Spark job.
-        return os.path.exists(path[len("file://"):] if scheme else path)
+    if is_local(path):
+        return os.path.exists(plain_path(path))   # without a Spark job
     try:
         spark.read.format("binaryFile").load(path)
         return True
@@ -75,7 +74,7 @@ def read_raw(spark: SparkSession, location: str, table: str, fmt: str = "parquet
     path = table_path(location, table, fmt, spark)
     if fmt == "csv":
         text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        df = spark.read.schema(text_schema).options(**csv_options()).csv(path)
+        df = spark.read.schema(text_schema).options(**csv_options()).option("multiLine", table != ASSIGNMENTS).csv(path)
         return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
                            if not isinstance(f.dataType, T.StringType) else F.col(f.name)
                            for f in schema.fields])

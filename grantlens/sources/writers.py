@@ -12,13 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.model import TABLE_NAMES, TYPED_SCHEMAS, AccessTables
+from grantlens.sources.paths import plain_path
 from grantlens.sources.tables import csv_options
 
 
-def _same_location(a: str, b: str) -> bool:
-    return os.path.realpath(a.rstrip("/")) == os.path.realpath(b.rstrip("/"))
-
-
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace ``path`` with the rows of ``df``."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -57,7 +54,7 @@ def write_tables(spark: SparkSession, tables: AccessTables, target: str, fmt: st
                  source: str | None = None) -> DataFrame:
     """Replace the four tables under ``target`` and return ``(table_name, row_count)``
     counted by reading the written data back.  The four writes run as concurrent jobs."""
-    if source is not None and _same_location(source, target):
+    if source is not None and plain_path(source) == plain_path(target):
         raise ValueError("refusing to write tables over the location they are read from")
 
     def write_one(name):

@@ -49,3 +49,18 @@ def test_stopped_attempt_leaves_previous_version(spark):
     doubled = upsert.read_table(spark, table).toPandas()
     assert len(doubled) == len(before)
     assert doubled["source_rows"].sum() == before["source_rows"].sum() * 2
+
+
+def test_files_added_between_runs_are_applied_once(spark):
+    location = os.path.join(data_root(), "odd")
+    raw = read_raw(spark, location, "access_assignments")
+    source = os.path.join(os.path.dirname(_table(spark)), "incoming")
+    table = _table(spark)
+    first, second = raw.randomSplit([0.6, 0.4], seed=3)
+    first.write.parquet(source)
+    upsert.upsert_new_files(spark, table, source)
+    second.write.mode("append").parquet(source)
+    upsert.upsert_new_files(spark, table, source)
+    got = upsert.upsert_new_files(spark, table, "file://" + source)
+    assert upsert.current_commit(table)["version"] == 2
+    assert_same(got, consolidated_assignments(load_tables(spark, location)).toPandas())
