@@ -16,9 +16,12 @@ the leading space), as byte-fallback models do.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
@@ -26,7 +29,7 @@ from pyspark.sql.functions import pandas_udf
 from grantlens.llm.common import written
 
 CHUNK_CHARS = 1 << 16
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 END = (0, 0)     # the state at either end of a document; others are (start, length) of a piece,
                  # with the start counted from the boundary that the piece touches or crosses
 
@@ -36,7 +39,7 @@ Transfer = dict[tuple[int, int], set[tuple[int, int]]]   # the entries with weig
 
 
 class Pieces(dict):
-    """Ids of a word with the spaces before it, encoded by the library when first met."""
+    """Ids of a word with the spaces before it, as bytes, encoded by the library when first met."""
 
     def __init__(self, model_file: str):
         super().__init__()
@@ -47,10 +50,10 @@ class Pieces(dict):
         self.longest = max(map(len, self.ids))
         self.splits: dict[str, list[str]] = {}
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        self[word] = ids = self.library.encode(word[1:]) if word != " " else [self.ids[" "]]
+        self[word] = ids = array("i", self.library.encode(word[1:]) if word != " " else [self.ids[" "]]).tobytes()
         return ids
 
     def split(self, text: str) -> list[str]:
@@ -110,7 +113,7 @@ class Pieces(dict):
             if start < words[0] else [[]]
         if not head:
             return {}
-        middle = [i for w in _WORD.findall(chunk[words[0]:words[-1]]) for i in self[w]] if with_ids else []
+        middle = self._ids(chunk[words[0]:words[-1]]).tolist() if with_ids else []
         return {last: head[0] + middle + ids for last, ids in self.paths(chunk, "", words[-1], end).items()}
 
     def entries(self, chunk: str, first: int) -> list[tuple[int, int]]:
@@ -118,8 +121,17 @@ class Pieces(dict):
         return [(at - first, len(p)) for at in range(max(first - self.longest, 0), first)
                 for p in self.starting(chunk, at) if at + len(p) >= first] or [END]
 
-    def encode(self, text: str) -> list[int]:
-        return [i for w in _WORD.findall(" " + text) for i in self[w]] if text else []
+    def _ids(self, words: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, _WORD.findall(words))), dtype=np.int32)
+
+    def encode(self, text: str) -> np.ndarray:
+        return self._ids(" " + text if text else "")
+
+
+@lru_cache(1)
+def pieces_of(model_file: str) -> Pieces:
+    """One memory of words for all tasks that a worker process runs."""
+    return Pieces(model_file)
 
 
 def product(a: Transfer, b: Transfer) -> Transfer:
@@ -149,13 +161,13 @@ def encode_texts(rows: DataFrame, model_file: str, text: str = "text", key: str
     """
     @pandas_udf("array<int>")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_file)
+        pieces = pieces_of(model_file)
         for part in parts:
             yield part.map(pieces.encode)
 
     @pandas_udf("array<struct<number: int, chunk: string, first: int, stop: int>>")
     def cut(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        reach = Pieces(model_file).longest
+        reach = pieces_of(model_file).longest
         for part in parts:
             yield part.map(lambda t: [
                 {"number": n, "chunk": t[max(at - reach, 0):at + chunk_chars + reach], "first": min(at, reach),
@@ -164,7 +176,7 @@ def encode_texts(rows: DataFrame, model_file: str, text: str = "text", key: str
 
     @pandas_udf(f"array<struct<entry: {_STATE}, last: {_STATE}>>")
     def transfer(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_file)
+        pieces = pieces_of(model_file)
         for part in parts:
             yield pd.Series([[{"entry": _state(e), "last": _state(x)} for e in (pieces.entries(c, f) if n else [END])
                               for x in pieces.through(c, f, s, e, with_ids=False)] for n, c, f, s in zip(*part)])
@@ -180,7 +192,7 @@ def encode_texts(rows: DataFrame, model_file: str, text: str = "text", key: str
 
     @pandas_udf("array<int>")
     def trace(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.DataFrame, pd.DataFrame]]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_file)
+        pieces = pieces_of(model_file)
         for chunk, first, stop, entry, last in parts:
             yield pd.Series([pieces.through(c, f, s, tuple(e), with_ids=True)[tuple(x)] for c, f, s, e, x in zip(
                 chunk, first, stop, entry.itertuples(index=False), last.itertuples(index=False))])
@@ -212,8 +224,8 @@ def decode_ids(rows: DataFrame, model_file: str, ids: str = "ids", text: str = "
     """Add the text behind the piece ids; null ids give an empty text."""
     @pandas_udf("string")
     def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = Pieces(model_file).library
+        library = pieces_of(model_file).library
         for part in parts:
-            yield part.map(lambda found: library.decode([int(i) for i in found]))
+            yield part.map(lambda found: library.decode(found.tolist()))
 
     return rows.withColumn(text, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
