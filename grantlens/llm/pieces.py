@@ -149,6 +149,13 @@ def boundary_states(transfers: list[Transfer]) -> list[tuple[int, int]]:
     return [END, *reversed(states)]
 
 
+def _slices(parts: Iterator[pd.Series], rows: int = 250) -> Iterator[pd.Series]:
+    """Fewer rows at a time, so that the results of a large batch never stand in memory together."""
+    for part in parts:
+        for start in range(0, len(part), rows):
+            yield part.iloc[start:start + rows]
+
+
 _STATE = "struct<start: int, length: int>"
 
 
@@ -162,7 +169,7 @@ def encode_texts(rows: DataFrame, model_file: str, text: str = "text", key: str
     @pandas_udf("array<int>")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = pieces_of(model_file)
-        for part in parts:
+        for part in _slices(parts):
             yield part.map(pieces.encode)
 
     @pandas_udf("array<struct<number: int, chunk: string, first: int, stop: int>>")
@@ -225,7 +232,7 @@ def decode_ids(rows: DataFrame, model_file: str, ids: str = "ids", text: str = "
     @pandas_udf("string")
     def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         library = pieces_of(model_file).library
-        for part in parts:
+        for part in _slices(parts):
             yield part.map(lambda found: library.decode(found.tolist()))
 
     return rows.withColumn(text, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
