@@ -98,7 +98,7 @@ def _fit(rows: np.ndarray, numbers: np.ndarray, shares: np.ndarray, grade: np.nd
 
 
 def fit_quality(texts: DataFrame, ratings: DataFrame, text: str = "text", key: str = "doc_id", grade: str = "grade",
-                texts_per_grade: int = 3000, steps: int = 150, penalty: float = 1e-6) -> QualityModel:
+                texts_per_grade: int = 2000, steps: int = 150, penalty: float = 1e-6) -> QualityModel:
     """Learn from ``ratings`` (``key`` and an integer ``grade``, higher is better).
 
     About ``texts_per_grade`` texts of each grade are read at most; that bound also allows
@@ -107,20 +107,26 @@ def fit_quality(texts: DataFrame, ratings: DataFrame, text: str = "text", key: s
     chosen = bounded_sample(ratings.where(F.col(grade).isNotNull() & F.col(key).isNotNull()), grade, key, texts_per_grade)
     chosen = chosen.select(F.col(key).alias("_key"), F.col(grade).cast("int").alias("grade"))
 
-    @pandas_udf("numbers array<int>, shares array<float>")
+    @pandas_udf("numbers binary, shares binary")
     def features(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = _WordFeatures()
         for part in parts:
-            yield pd.DataFrame([_features(t, words) for t in part], columns=["numbers", "shares"])
+            out = []
+            for text in part:
+                numbers, shares = _features(text, words)
+                numbers, place = np.unique(numbers, return_inverse=True)
+                out.append((numbers.astype(np.int32).tobytes(),
+                            np.bincount(place, shares, minlength=len(numbers)).astype(np.float32).tobytes()))
+            yield pd.DataFrame(out, columns=["numbers", "shares"])
 
     sample = (texts.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
               .select("grade", features(F.col(text)).alias("f")).select("grade", "f.numbers", "f.shares").toPandas())
     grades, place = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         raise ValueError("ratings of at least two grades are needed")
-    rows = np.repeat(np.arange(len(sample)), sample["numbers"].str.len())
-    weights, cuts = _fit(rows, np.concatenate(sample["numbers"].to_list()).astype(np.int64),
-                         np.concatenate(sample["shares"].to_list()).astype(np.float64), place, len(grades), steps, penalty)
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), [len(n) // 4 for n in sample["numbers"]])
+    weights, cuts = _fit(rows, np.frombuffer(b"".join(sample["numbers"]), dtype=np.int32),
+                         np.frombuffer(b"".join(sample["shares"]), dtype=np.float32), place, len(grades), steps, penalty)
     return QualityModel(weights, cuts, grades.astype(np.float64))
 
 
