@@ -14,6 +14,7 @@ AS_OF = _dt.date(2026, 9, 1)
 DORMANT_DAYS = 180
 EXEMPT_DEPARTMENTS = ("IT Ops",)
 ROLE_THRESHOLD = 0.70
+BUNDLE_SHARE = 0.05
 DORMANT_SWEEP_DAYS = (30, 60, 90, 180, 365)
 ROLE_SWEEP_THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9)
 SEED = 42

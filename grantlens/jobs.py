@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import audits, breakdowns, integrity, report, roles, summary, synth
-from grantlens.plans import consolidation, ingest, review, synthesize, upsert
+from grantlens.operators import audits, breakdowns, history, integrity, report, roles, summary, synth
+from grantlens.plans import bundles, cleanup, consolidation, ingest, review, synthesize, upsert
 from grantlens.plans.publish import default_target
 from grantlens.sources import sql, tables, writers
 from grantlens.sources.tables import load_tables
@@ -326,3 +326,28 @@ def orphan_account_access(spark: SparkSession, location: str) -> DataFrame:
 
 def retired_application_access(spark: SparkSession, location: str) -> DataFrame:
     return audits.retired_application_access(_t(spark, location))
+
+
+def employee_access_history(spark: SparkSession, location: str) -> DataFrame:
+    return history.employee_access_history(_t(spark, location), tables.load_assignment_deliveries(spark, location))
+
+
+def access_risk_trend(spark: SparkSession, location: str) -> DataFrame:
+    return history.access_risk_trend(tables.load_employees(spark, location),
+                                     tables.load_assignment_deliveries(spark, location))
+
+
+def role_similarity(spark: SparkSession, location: str) -> DataFrame:
+    return roles.role_similarity(_t(spark, location))
+
+
+def access_cleanup(spark: SparkSession, location: str) -> DataFrame:
+    return cleanup.access_cleanup(spark, location)
+
+
+def adopt_business_roles(spark: SparkSession, location: str) -> DataFrame:
+    return cleanup.adopt_business_roles(spark, location)
+
+
+def mine_access_bundles(spark: SparkSession, location: str) -> DataFrame:
+    return bundles.mine_access_bundles(spark, location)

@@ -20,6 +20,7 @@ APPLICATIONS = "applications"
 ENTITLEMENTS = "entitlements"
 ASSIGNMENTS = "access_assignments"
 TABLE_NAMES = (EMPLOYEES, APPLICATIONS, ENTITLEMENTS, ASSIGNMENTS)
+DELIVERIES = "assignment_deliveries"   # what was reported when; only the history reads it
 
 _L = T.LongType()
 _S = T.StringType()
@@ -39,6 +40,8 @@ RAW_SCHEMAS = {
     ENTITLEMENTS: _struct([("entitlement_id", _L), ("app_id", _L), ("entitlement_name", _S)]),
     ASSIGNMENTS: _struct([("employee_id", _L), ("entitlement_id", _L), ("granted_date", _S),
                           ("last_used_date", _S)]),
+    DELIVERIES: _struct([("delivery_id", _L), ("delivered_on", _D), ("employee_id", _L),
+                         ("entitlement_id", _L), ("granted_date", _S), ("last_used_date", _S)]),
 }
 
 # Date-text columns of each table.
@@ -47,6 +50,7 @@ DATE_COLUMNS = {
     APPLICATIONS: ("onboarded_date",),
     ENTITLEMENTS: (),
     ASSIGNMENTS: ("granted_date", "last_used_date"),
+    DELIVERIES: ("granted_date", "last_used_date"),
 }
 
 # Same layout after loading: date texts become DATE.

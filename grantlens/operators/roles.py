@@ -201,3 +201,46 @@ def role_threshold_sweep(t: AccessTables,
                          thresholds: Sequence[float] = ROLE_SWEEP_THRESHOLDS) -> DataFrame:
     """Role size and coverage at several thresholds, for choosing one."""
     return _sweep(t, thresholds).orderBy("threshold", "department")
+
+
+def role_similarity(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> DataFrame:
+    """Pairs of departments whose roles share a name, most similar first.
+
+    ``similarity`` is the Jaccard similarity of the two roles.  Roles are sets of catalog
+    names, one per department, so the pairs do not grow with employees or assignments.
+    """
+    roles = role_definitions(t, threshold).select("department", "entitlements")
+    names = roles.select("department", F.size("entitlements").alias("size"),
+                         F.explode("entitlements").alias("entitlement_name"))
+    a = names.select("entitlement_name", F.col("department").alias("department_a"), F.col("size").alias("size_a"))
+    b = names.select("entitlement_name", F.col("department").alias("department_b"), F.col("size").alias("size_b"))
+    shared = F.size("shared_entitlements")
+    return (a.join(b, "entitlement_name").where("department_a < department_b")
+            .groupBy("department_a", "department_b", "size_a", "size_b")
+            .agg(F.array_sort(F.collect_set("entitlement_name")).alias("shared_entitlements"))
+            .select("department_a", "department_b", "shared_entitlements",
+                    (F.col("size_a") - shared).cast("bigint").alias("only_in_a"),
+                    (F.col("size_b") - shared).cast("bigint").alias("only_in_b"),
+                    (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"))
+            .orderBy(F.desc("similarity"), "department_a", "department_b"))
+
+
+def mark_role_grants(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> DataFrame:
+    """Distinct holdings of active employees, each with ``by_role``: whether the holder is a
+    member of their department's role and the role contains the entitlement's name.
+
+    A member holds every name of the role, under whichever ids.
+    """
+    role_names = qualifying_entitlements(t, threshold).select(
+        "department", "entitlement_name", F.lit(True).alias("in_role"))
+    role_sizes = role_names.groupBy("department").agg(F.count(F.lit(1)).alias("role_size"))
+    members = (held_names(t)
+               .join(_role_names(t, role_names), ["department", "entitlement_name"])
+               .groupBy("employee_id", "department").agg(F.count(F.lit(1)).alias("held"))
+               .join(_role_names(t, role_sizes), "department")
+               .where("held = role_size").select("employee_id", F.lit(True).alias("member")))
+    return (active_holdings(t).distinct()
+            .join(_role_names(t, role_names), ["department", "entitlement_name"], "left")
+            .join(members, "employee_id", "left")
+            .select("employee_id", "department", "entitlement_id", "entitlement_name",
+                    (F.col("in_role").isNotNull() & F.col("member").isNotNull()).alias("by_role")))

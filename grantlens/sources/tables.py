@@ -19,6 +19,7 @@ from grantlens.model import (
     APPLICATIONS,
     ASSIGNMENTS,
     DATE_COLUMNS,
+    DELIVERIES,
     EMPLOYEES,
     ENTITLEMENTS,
     RAW_SCHEMAS,
@@ -110,6 +111,11 @@ def load_access_assignments(spark: SparkSession, location: str, fmt: str = "parq
     return _load(spark, location, ASSIGNMENTS, fmt)
 
 
+def load_assignment_deliveries(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Assignment rows as they were reported, with the day of their delivery."""
+    return _load(spark, location, DELIVERIES, fmt)
+
+
 def tables_from_raw(raw: dict) -> AccessTables:
     """Typed bundle from a mapping of table name to raw DataFrame."""
     return AccessTables(*[type_table(raw[name], name) for name in TABLE_NAMES], raw=dict(raw))

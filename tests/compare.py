@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("employees", "applications", "entitlements", "access_assignments")
+TABLES = ("employees", "applications", "entitlements", "access_assignments", "assignment_deliveries")
 
 
 def duck(location: str, sql: str) -> pd.DataFrame:
