@@ -31,8 +31,9 @@ ROLE_NAMES_BROADCAST_MAX_ROWS = 250_000
 
 
 def _role_names(t: AccessTables, names: DataFrame) -> DataFrame:
-    """``names`` (a subset of department x catalog name pairs), broadcast when the
-    product of active departments and catalog names proves it small."""
+    """``names`` (some department x catalog name pairs, or one row per department with its
+    names), broadcast when the product of active departments and catalog names proves it
+    small.  Departments are few, so a shuffle of employees on them would be lopsided."""
     key = "role_names"
     if key not in t._small:
         n_names = t.entitlement_dim().select("entitlement_name").distinct().count()
@@ -131,7 +132,7 @@ def _sweep(t: AccessTables, thresholds: Sequence[float]) -> DataFrame:
     per_emp = held_cov.groupBy("employee_id", "department").agg(*[
         F.count_if(F.col("coverage_pct") >= F.lit(th)).cast("bigint").alias(f"h{i}")
         for i, th in enumerate(ths)])
-    covered = (per_emp.join(sizes, "department", "inner")
+    covered = (per_emp.join(_role_names(t, sizes), "department", "inner")
                .groupBy("department").agg(*[
                    F.count_if((F.col(f"s{i}") > 0) & (F.col(f"h{i}") == F.col(f"s{i}")))
                    .cast("bigint").alias(f"c{i}") for i in range(len(ths))]))
@@ -179,7 +180,7 @@ def role_gap_analysis(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> Dat
     held_role = (held_names(t).join(_role_names(t, qualifying), ["department", "entitlement_name"], "left_semi")
                  .groupBy("employee_id", "department")
                  .agg(F.collect_set("entitlement_name").alias("held")))
-    staff = _active_roster(t).join(defs, "department", "inner")
+    staff = _active_roster(t).join(_role_names(t, defs), "department", "inner")
     return (staff.join(held_role, ["employee_id", "department"], "left")
             .select("employee_id", "department",
                     F.explode(F.array_except(
@@ -192,7 +193,7 @@ def role_excess_access(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> Da
     qualifying = qualifying_entitlements(t, threshold).select("department", "entitlement_name")
     role_depts = qualifying.select("department").distinct()
     return (held_names(t)
-            .join(role_depts, "department", "left_semi")
+            .join(_role_names(t, role_depts), "department", "left_semi")
             .join(_role_names(t, qualifying), ["department", "entitlement_name"], "left_anti")
             .select("employee_id", "department", "entitlement_name"))
 

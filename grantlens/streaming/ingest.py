@@ -1,16 +1,15 @@
 """Continuous ingest of arriving assignment files with the batch ingest rules.
 
 Rows with a NULL employee_id, entitlement_id or granted_date (after typing) are
-quarantined as they arrive.  The remaining rows are deduplicated across all arrivals
-(exact repeats collapse even when they come in different files; the state holds one
-key per distinct row), and each micro-batch writes the distinct rows it saw first as
-its own change set, keyed by batch id so a replayed batch rewrites the same files.
-
-A pair with one distinct row is a clean row; a pair with two or more is quarantined,
-every version of it, even if an earlier batch had published it as clean.
-:func:`read_ingested_stream` resolves the table from the change sets at any time, also
-while the stream runs, with a count per pair (partially aggregated; no group is ever collected), and
-:func:`compact` writes the resolved table and quarantine as plain datasets.
+quarantined as they arrive.  Each micro-batch writes its other rows as a change set of its
+own, named by the batch, so a replayed batch rewrites the same files.  The stream keeps no
+state, however many rows arrive.
+
+A pair with one distinct row is a clean row; a pair with two or more is quarantined, every
+version of it, even if an earlier batch had published it as clean.  Repeats collapse, also
+those from different files.  :func:`read_ingested_stream` resolves the table from the
+change sets at any time, also while the stream runs, and :func:`compact` writes the
+resolved table and quarantine as plain datasets.
 """
 
 from __future__ import annotations
@@ -21,46 +20,30 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlens.model import ASSIGNMENTS, TYPED_SCHEMAS
-from grantlens.plans.ingest import REASON_KEY, REASON_NULL, required_columns
+from grantlens.plans.ingest import conflicting_rows, incomplete_rows, required_columns
 from grantlens.sources.tables import path_exists
 from grantlens.sources.writers import write_dataset
-from grantlens.streaming.jobs import _prefer_rocksdb, typed
+from grantlens.streaming.jobs import typed
 
 KEY = ["employee_id", "entitlement_id"]
 COLUMNS = [f.name for f in TYPED_SCHEMAS[ASSIGNMENTS].fields]
 
 
-def _missing() -> F.Column:
-    cond = None
-    for c in required_columns(ASSIGNMENTS):
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return cond
-
-
-def _row_json(df_cols=COLUMNS) -> F.Column:
-    return F.to_json(F.struct(*[F.col(c) for c in df_cols]), {"ignoreNullFields": "false"})
-
-
 def start_ingest(stream: DataFrame, target: str, checkpoint: str,
                  available_now: bool = False) -> list[StreamingQuery]:
     """Start the two queries of the ingest: the NULL quarantine and the pair changes."""
-    spark = stream.sparkSession
-    _prefer_rocksdb(spark)
-    rows = typed(stream)
-    missing = _missing()
-    nulls = (rows.where(missing)
-             .select(F.lit(ASSIGNMENTS).alias("table_name"), F.lit(REASON_NULL).alias("reason"),
-                     _row_json().alias("row_json")))
+    nulls = incomplete_rows(stream, ASSIGNMENTS)
+    complete = typed(stream).dropna(subset=required_columns(ASSIGNMENTS))
+
     q_nulls = (nulls.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", os.path.join(checkpoint, "nulls"))
                .option("path", os.path.join(target, "_quarantine_nulls")))
-    first_seen = rows.where(~missing).dropDuplicates(COLUMNS)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         # Replaying a batch after a stop rewrites the same change set: idempotent.
-        write_dataset(batch, os.path.join(target, "_changes", f"batch_id={batch_id}"))
+        write_dataset(batch.distinct(), os.path.join(target, "_changes", f"batch_id={batch_id}"))
 
-    q_rows = (first_seen.writeStream.outputMode("append")
+    q_rows = (complete.writeStream.outputMode("append")
               .option("checkpointLocation", os.path.join(checkpoint, "rows"))
               .foreachBatch(write_changes))
     if available_now:
@@ -75,7 +58,7 @@ def _seen(spark: SparkSession, target: str) -> DataFrame:
     if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], TYPED_SCHEMAS[ASSIGNMENTS])
     return (spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).option("basePath", changes_dir)
-            .parquet(changes_dir).select(*COLUMNS))
+            .parquet(changes_dir).select(*COLUMNS).distinct())
 
 
 def _conflicting(seen: DataFrame) -> DataFrame:
@@ -92,9 +75,7 @@ def read_ingested_stream(spark: SparkSession, target: str) -> DataFrame:
 def read_quarantine_stream(spark: SparkSession, target: str) -> DataFrame:
     """Quarantined rows: NULL required columns and every version of conflicting pairs."""
     seen = _seen(spark, target)
-    conflicts = (seen.join(_conflicting(seen), KEY, "left_semi")
-                 .select(F.lit(ASSIGNMENTS).alias("table_name"), F.lit(REASON_KEY).alias("reason"),
-                         _row_json().alias("row_json")))
+    conflicts = conflicting_rows(seen.join(_conflicting(seen), KEY, "left_semi"), ASSIGNMENTS)
     nulls_dir = os.path.join(target, "_quarantine_nulls")
     if path_exists(spark, nulls_dir):
         return spark.read.parquet(nulls_dir).unionByName(conflicts)

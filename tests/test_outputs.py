@@ -31,6 +31,13 @@ def _folder(spark, prefix):
     return tempfile.mkdtemp(prefix=prefix, dir=spark.conf.get("spark.checkpoint.dir"))
 
 
+def _is_date(text) -> bool:
+    try:
+        return bool(dt.datetime.strptime((text or "")[:10], "%Y-%m-%d"))
+    except ValueError:
+        return False
+
+
 def _render(v) -> str:
     if v is None or (isinstance(v, float) and pd.isna(v)):
         return ""
@@ -106,7 +113,11 @@ def test_ingest_quarantine_and_rerun(spark):
         for text in group["row_json"]:
             row = json.loads(text)
             if reason == ingest.REASON_NULL:
-                assert any(row[c] is None for c in ingest.required_columns(table))
+                typed = [None if c in ingest.DATE_COLUMNS[table] and not _is_date(row[c]) else row[c]
+                         for c in ingest.required_columns(table)]
+                assert None in typed
+    texts = q.loc[(q["table_name"] == "access_assignments") & (q["reason"] == ingest.REASON_NULL), "row_json"]
+    assert any(json.loads(text)["granted_date"] is not None for text in texts)   # a text that is no date
     clean = ingest.read_ingested(spark, target, "access_assignments").toPandas()
     assert not clean.duplicated(["employee_id", "entitlement_id"]).any()
     assert clean[["employee_id", "entitlement_id", "granted_date"]].notna().all().all()
