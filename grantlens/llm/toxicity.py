@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from grantlens.llm.common import bounded_sample, written
@@ -196,12 +196,6 @@ def _telling_terms(terms: list[str], held: np.ndarray, toxic: np.ndarray, n_term
     return chosen, float((left.sum() + rate) / (len(left) + 1))
 
 
-def _family(text: str) -> Column:
-    """The smallest hash of a text's words: near copies mostly share it."""
-    words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+")
-    return F.array_min(F.transform(words, lambda w: F.xxhash64(w)))
-
-
 def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
                  label: str = "toxic", texts_per_label: int = 5000, candidates: int = 2000,
                  least_share: float = 0.75) -> ToxicityModel:
@@ -217,7 +211,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: s
                             texts_per_label).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("toxic"))
     sample = written(texts.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
                      .select("_key", F.col(text).alias("text"), "toxic")
-                     .groupBy(_family("text").alias("family"), "toxic")
+                     .groupBy(F.xxhash64("text").alias("content"), "toxic")
                      .agg(F.min_by("text", "_key").alias("text")))
     counted = written(sample.select("text", "toxic").mapInPandas(_count_items, "kind string, item string, n long")
                       .groupBy("item").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k)

@@ -177,6 +177,15 @@ def test_disguised_insults_are_found(spark):
     assert all(got[i] >= 0.5 for i in range(1, 6)) and all(got[i] < 0.5 for i in (6, 7, 8, None))
 
 
+def test_texts_with_common_words_are_all_learned_from(spark):
+    """The insult and the texts around it are made up for this test."""
+    draw = random.Random(10)
+    rows = [(i, " ".join(draw.sample(WORDS, 8)) + " idiot" * (i % 8 == 0)) for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert any(t.startswith("idio") for t in model.terms)
+
+
 def test_grades_follow_the_ratings(spark):
     draw = random.Random(9)
     text = lambda grade: " ".join(draw.choice(WORDS) + "#!" * (draw.random() < (0.9, 0.4, 0)[grade]) for _ in range(30))
