@@ -4,7 +4,8 @@ Few pages of a host have a known outcome, so its rate of bad pages is estimated
 empirical Bayes: a beta prior for every public suffix comes from all pages, one for every
 registered domain from its suffix, and one for every host from its domain.  How strongly a
 level follows the one above is fitted to how much the groups of that level really differ.
-A host is blocked when even the lower posterior bound of its rate exceeds the limit.
+A host without any known outcome is judged by its prior alone.  A host is blocked when even
+the lower posterior bound of its rate exceeds the limit.
 
 Explicit rules come first: a rule names a host and the beginning of a path.
 """
@@ -59,8 +60,10 @@ def _prior_weight(groups: DataFrame, above: str) -> DataFrame:
     """One row: the pages that a group's prior counts for, by the method of moments.
 
     ``groups`` has ``bad`` and ``n`` per group and the rate of the level ``above``.  The
-    spread of the groups' rates beyond what chance gives is what the groups differ by.
+    spread of the groups' rates beyond what chance gives is what the groups differ by;
+    groups without known outcomes say nothing about it.
     """
+    groups = groups.where("n > 0")
     rate, p = F.col("bad") / F.col("n"), F.col(above)
     chance = F.sum(p * (1 - p))
     spread = F.sum(F.col("n") * F.pow(rate - p, 2))
@@ -72,16 +75,20 @@ def _prior_weight(groups: DataFrame, above: str) -> DataFrame:
 
 def host_reputations(pages: DataFrame, outcomes: DataFrame, key: str = "page_id", bad: str = "bad",
                      deviations: float = 1.645) -> DataFrame:
-    """Per host with a known outcome: expected share of bad pages and its lower bound.
+    """Per host: expected share of bad pages and its lower bound.
 
     ``pages`` has ``key`` and ``host``; ``outcomes`` has ``key`` and ``bad`` (0 or 1).  The
-    bound lies ``deviations`` posterior standard deviations below the expected share.
+    bound lies ``deviations`` posterior standard deviations below the expected share.  A
+    host without known outcomes has the share of its domain, a domain without any that of
+    its suffix, and a suffix without any the overall one; its bound allows both for what is
+    unsure about that share and for how much hosts, domains and suffixes differ.
     """
-    known = pages.join(outcomes.where(F.col(bad).isNotNull()).select(key, F.col(bad).cast("double").alias("bad")), key)
-    hosts = known.groupBy("host").agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).cast("double").alias("n"))
+    known = outcomes.where(F.col(bad).isNotNull()).select(key, F.col(bad).cast("double").alias("bad"))
+    hosts = pages.join(known, key, "left").groupBy("host").agg(
+        F.coalesce(F.sum("bad"), F.lit(0.0)).alias("bad"), F.count("bad").cast("double").alias("n"))
     suffix, domain = suffix_and_domain(F.col("host"))
     hosts = hosts.withColumn("suffix", suffix).withColumn("domain", domain)
-    overall = hosts.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("rate_above"))
+    overall = hosts.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("rate_above"), (F.sum("n") + 1).alias("total_above"))
     above, level = overall, None
     for column in ("suffix", "domain", "host"):
         keys = [c for c in ("suffix", "domain", "host")[:("suffix", "domain", "host").index(column) + 1]]
@@ -90,8 +97,10 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame, key: str = "page_id"
         weighted = groups.crossJoin(F.broadcast(_prior_weight(groups, "rate_above")))   # one row
         a = F.col("bad") + F.col("weight") * F.col("rate_above")
         total = F.col("n") + F.col("weight")
-        rated = weighted.select(*keys, (a / total).alias("rate"), total.alias("total"))
-        above, level = rated.select(*keys, F.col("rate").alias("rate_above")), keys
+        # without outcomes the variances of the prior and of the level above add up
+        sure = F.when(F.col("n") > 0, total).otherwise(1 / (1 / F.col("weight") + 1 / F.col("total_above")))
+        rated = weighted.select(*keys, (a / total).alias("rate"), sure.alias("total"))
+        above, level = rated.select(*keys, F.col("rate").alias("rate_above"), F.col("total").alias("total_above")), keys
     sd = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("total") + 1))
     return rated.select("host", "rate", F.greatest(F.col("rate") - deviations * sd, F.lit(0.0)).alias("lower_bound"))
 
@@ -101,7 +110,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str
     """Judge every page: ``key``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
     The verdict is the rule's, else ``block`` where the lower bound of the host's bad share
-    exceeds ``most_bad``, else ``allow``; a host without known outcomes is allowed.
+    exceeds ``most_bad``, else ``allow``.
     """
     located = with_host(pages.select(key, url), url).drop(url)
     hosts = host_reputations(located, outcomes, key).select(F.col("host").alias("_host"), "rate", "lower_bound")

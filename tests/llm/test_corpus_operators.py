@@ -208,6 +208,19 @@ def test_hosts_with_bad_pages_are_blocked_unless_a_rule_says_otherwise(spark):
     assert (got[0]["host"], got[0]["path"], got[80]["rule"], got[82]["host"]) == ("bad.example.com", "/a/0", "example.com/ok/", "")
 
 
+def test_hosts_without_outcomes_are_judged_by_their_domain_or_suffix(spark):
+    known = [(f"http://{h}{i}.{d}/", bad) for d, bad in (("worse.com", 1), ("fine.com", 0), ("one.biz", 1), ("two.biz", 1), ("ok.org", 0))
+             for h in "abc" for i in range(10)]
+    new = ["http://new.worse.com/", "http://new.fine.com/", "http://new.biz/", "http://new.org/", "http://new.net/"]
+    pages = spark.createDataFrame(list(enumerate([u for u, _ in known] + new)), "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(known)], "page_id long, bad int")
+    got = {r["page_id"] - len(known): r for r in filter_urls(pages, outcomes).collect()}
+    assert [got[i]["verdict"] for i in range(5)] == ["block", "allow", "block", "allow", "allow"]
+    assert got[4]["bad_share"] == pytest.approx(90.5 / 151)
+    unknown = filter_urls(pages, outcomes.limit(0)).collect()
+    assert len(unknown) == len(known) + 5 and {r["verdict"] for r in unknown} == {"allow"}
+
+
 def test_empty_tables(spark):
     rows = frame(spark, ["a", "b"]).limit(0)
     assert similar_documents(rows).count() == 0
