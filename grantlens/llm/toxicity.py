@@ -164,36 +164,40 @@ def _count_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"kind": kind, "item": list(found), "n": list(found.values())})
 
 
-def _telling_terms(terms: list[str], held: np.ndarray, toxic: np.ndarray, n_terms: int,
+def _telling_terms(terms: list[str], held: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray, n_terms: int,
                    least_share: float) -> tuple[dict[str, float], float]:
     """Pick terms one by one; ``held[i, j]`` says whether text i has term j.
 
-    A term must point to toxic texts so clearly that chance would give less than one such
-    term among all that were tried (a Chernoff bound on the weighted counts).
+    Text i was drawn for ``stands_for[i]`` labelled texts, and shares refer to all of these.
+    A term must also point to toxic texts so clearly that chance would give less than one
+    such term among all that were tried (a Chernoff bound on the weighted counts).  Chance
+    works on the texts that were drawn, so the bound counts each of them once.
     """
-    rate = float(toxic.mean()) if len(toxic) else 0.0
+    drawn_rate = float(toxic.mean()) if len(toxic) else 0.0
     chosen: dict[str, float] = {}
-    if not 0 < rate < 1 or not terms:
-        return chosen, rate
+    if not 0 < drawn_rate < 1 or not terms:
+        return chosen, drawn_rate
+    rate = float(toxic @ stands_for / stands_for.sum())
     has = held.astype(np.float64)
-    all_toxic, all_texts = toxic @ has, has.sum(axis=0)
-    share = all_toxic / np.maximum(all_texts, 1)
+    all_toxic, all_texts, represented = toxic @ has, has.sum(axis=0), stands_for @ has
+    share = (toxic * stands_for) @ has / np.maximum(represented, 1)
     found, open_terms = np.zeros(len(toxic)), share >= least_share
     while open_terms.any():
         hits = (toxic / (1 + found)) @ has
         n = hits + all_texts - all_toxic
         p = np.clip(hits / np.maximum(n, 1e-9), 1e-9, 1 - 1e-9)
-        evidence = n * (p * np.log(p / rate) + (1 - p) * np.log((1 - p) / (1 - rate)))
-        evidence[~open_terms | (p <= rate)] = -1
+        evidence = n * (p * np.log(p / drawn_rate) + (1 - p) * np.log((1 - p) / (1 - drawn_rate)))
+        evidence[~open_terms | (p <= drawn_rate)] = -1
         best = int(evidence.argmax())
         if evidence[best] < math.log(n_terms):
             break
-        chosen[terms[best]] = float((all_toxic[best] + rate) / (all_texts[best] + 1))
+        chosen[terms[best]] = float((share[best] * all_texts[best] + rate) / (all_texts[best] + 1))
         found += has[:, best]
-        both = has[:, best] @ has
-        open_terms &= both < 0.7 * (all_texts + all_texts[best] - both)  # else another form of the same term
-    left = toxic[found == 0]
-    return chosen, float((left.sum() + rate) / (len(left) + 1))
+        both = (has[:, best] * stands_for) @ has
+        open_terms &= both < 0.7 * (represented + represented[best] - both)  # else another form of the same term
+    left = found == 0
+    share_left = toxic[left] @ stands_for[left] / max(stands_for[left].sum(), 1)
+    return chosen, float((share_left * left.sum() + rate) / (left.sum() + 1))
 
 
 def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
@@ -201,24 +205,29 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: s
                  least_share: float = 0.75) -> ToxicityModel:
     """Learn telling terms and the character model from labelled texts.
 
-    ``labels`` holds ``key`` and ``label`` (1 for toxic).  About ``texts_per_label`` texts
-    of each label are read at most; that bound also allows broadcasting their ids.  The
-    ``candidates`` terms that lean most to toxic texts are weighed against each other; a
-    term needs toxic texts to be at least ``least_share`` of those it occurs in.  Without
-    labelled texts there are no terms, and every text gets the same score.
+    ``labels`` holds ``key`` and ``label`` (1 for toxic).  About ``texts_per_label`` different
+    texts of each label are read at most; that bound also allows broadcasting their ids.
+    Each counts for as many texts as it was drawn from, so scores mean the same at every
+    size of the input.  The ``candidates`` terms that lean most to toxic texts are weighed
+    against each other; a term needs toxic texts to be at least ``least_share`` of those it
+    occurs in.  Without labelled texts there are no terms, and every text gets the same score.
     """
-    chosen = bounded_sample(labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()), label, key,
-                            texts_per_label).select(F.col(key).alias("_key"), F.col(label).cast("int").alias("toxic"))
-    sample = written(texts.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-                     .select("_key", F.col(text).alias("text"), "toxic")
-                     .groupBy(F.xxhash64("text").alias("content"), "toxic")
-                     .agg(F.min_by("text", "_key").alias("text")))
+    known = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+             .select(F.col(key).alias("_key"), (F.col(label).cast("int") > 0).cast("int").alias("toxic")))
+    read = texts.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.xxhash64(text).alias("content"))
+    different = written(read.select("_key", "content").join(known, "_key")
+                        .groupBy("content", "toxic").agg(F.min("_key").alias("_key")))
+    stands_for = {r[0]: max(r[1] / texts_per_label, 1.0) for r in different.groupBy("toxic").count().collect()}
+    chosen = bounded_sample(different, "toxic", "content", texts_per_label)
+    sample = written(read.join(F.broadcast(chosen), ["_key", "content"])
+                     .groupBy("content", "toxic").agg(F.first("text").alias("text")))
     counted = written(sample.select("text", "toxic").mapInPandas(_count_items, "kind string, item string, n long")
                       .groupBy("item").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k)
                                              for k in ("toxic", "clean", "gram")])
                       .where("toxic + clean >= 2 or gram >= 3"))
     grams = counted.where("gram >= 3").select("item", "gram").toPandas()
-    leaning = F.col("toxic") / (F.col("toxic") + F.col("clean")) * F.sqrt("toxic")
+    all_toxic, all_clean = (F.col(k) * stands_for.get(i, 1.0) for k, i in (("toxic", 1), ("clean", 0)))
+    leaning = all_toxic / (all_toxic + all_clean) * F.sqrt("toxic")
     terms = [r[0] for r in counted.where("toxic >= 2").orderBy(leaning.desc(), "item").limit(candidates).collect()]
     n_terms = counted.where("toxic + clean >= 2").count()
     place = {t: i for i, t in enumerate(terms)}
@@ -231,7 +240,8 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: s
     held = np.zeros((len(rows), len(terms)), dtype=bool)
     for i, row in enumerate(rows):
         held[i, row[1]] = True
-    telling, rest = _telling_terms(terms, held, np.array([float(r[0] > 0) for r in rows]), n_terms, least_share)
+    telling, rest = _telling_terms(terms, held, np.array([float(r[0]) for r in rows]),
+                                   np.array([stands_for[r[0]] for r in rows]), n_terms, least_share)
     single = grams["item"].str.len() == 1
     return ToxicityModel(telling, rest, CharacterModel(dict(zip(grams["item"], grams["gram"])),
                                                        max(int(grams.loc[single, "gram"].sum()), 1)))

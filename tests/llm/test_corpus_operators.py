@@ -186,6 +186,18 @@ def test_texts_with_common_words_are_all_learned_from(spark):
     assert any(t.startswith("idio") for t in model.terms)
 
 
+def test_terms_are_judged_by_their_share_among_all_labelled_texts(spark):
+    """The insult and the texts around it are made up for this test."""
+    draw = random.Random(11)
+    # "kettle" is in 60 toxic and 90 clean texts, "idiot" in 60 toxic ones
+    ends = [" kettle"] * 60 + [" idiot"] * 60 + [" kettle"] * 90 + [""] * 990
+    rows = [(i, " ".join(draw.sample(WORDS, 9)) + end) for i, end in enumerate(ends)]
+    labels = spark.createDataFrame([(i, int(i < 120)) for i, _ in rows], "doc_id long, toxic int")
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels, texts_per_label=120)
+    assert {t[:4] for t in model.terms} == {"idio"}
+    assert model.rest < 0.2
+
+
 def test_grades_follow_the_ratings(spark):
     draw = random.Random(9)
     text = lambda grade: " ".join(draw.choice(WORDS) + "#!" * (draw.random() < (0.9, 0.4, 0)[grade]) for _ in range(30))
