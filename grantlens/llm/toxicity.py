@@ -33,12 +33,14 @@ LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "
 SUBSTITUTION = math.log(0.3)   # cost of reading a sign as a letter
 REPETITION = math.log(0.3)     # cost of reading a run of one letter as two
 ORDER = 5                      # characters of an n-gram of the language model
-LONGEST_DISGUISE = 40          # letters of a disguised word; no longer token is restored
+LONGEST_DISGUISE = 40          # runs of one character that are read at once; longer tokens hold several words
 MEMO_WORDS = 400_000           # restored tokens that a task remembers
 
 BEGINNINGS = range(4, 10)      # letters of a word beginning that can be a term
 
 _EDGES = re.compile(r"^(?:[^\w@$!|+]+|[@$!|+]{2,})+|[^\w]+$")
+_OUTSIDE = re.compile(r"^(?:[^\w@$!|+]+|[@$!|+]{2,})+|[^\w@$!|+]+$")   # closing signs may be letters
+_CLOSING = re.compile(r"\W+$")
 _DISGUISED = re.compile(r"(.)\1\1|[\W\d_]", re.DOTALL)
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
 _SPACED = re.compile(r"(?<!\S)(?:\S[ ._*-]+){2,}\S(?!\w)")
@@ -64,7 +66,7 @@ class CharacterModel:
 
 def _lattice(token: str) -> list[list[tuple[str, float]]]:
     """For each run of one character, the letters it may stand for, with the channel's cost."""
-    lattice = []
+    lattice, end = [], len(_CLOSING.sub("", token))
     for run in re.finditer(r"(.)\1*", token, re.DOTALL):
         sign, repeated = run[1], len(run[0]) > 1
         letters = [(letter, SUBSTITUTION) for letter in LEET.get(sign, "")]
@@ -72,25 +74,47 @@ def _lattice(token: str) -> list[list[tuple[str, float]]]:
             letters.append((sign, 0.0))
         if not letters:
             continue  # a separator within the word
-        lattice.append(letters + [(a * 2, p + REPETITION) for a, p in letters if repeated])
+        lattice.append(letters + [(a * 2, p + REPETITION) for a, p in letters if repeated]
+                       + [("", 0.0)] * (run.start() >= end))   # a closing sign may be just that
     return lattice
 
 
-def restore(token: str, model: CharacterModel) -> str:
-    """The likeliest plain word behind a lower-case token."""
-    paths = {"^": (0.0, "")}
-    for letters in _lattice(token) + [[("$", 0.0)]]:
-        reached: dict[str, tuple[float, str]] = {}
-        for context, (score, word) in paths.items():
+def _likeliest(lattice: list[list[tuple[str, float]]], model: CharacterModel,
+               several: bool) -> tuple[list[str], tuple[int, ...]]:
+    """The likeliest word, or ``several`` words, and the places in the lattice where they begin."""
+    paths = {"^": (0.0, "", (0,))}
+    for place, letters in enumerate(lattice + [[("$", 0.0)]], 1):
+        reached: dict[str, tuple[float, str, tuple[int, ...]]] = {}
+        for context, (score, word, starts) in paths.items():
             for written, cost in letters:
                 now, state = score + cost, context
                 for letter in written:
                     now += model.log_probability(state, letter)
                     state = (state + letter)[1 - ORDER:]
                 if state not in reached or reached[state][0] < now:
-                    reached[state] = (now, word + written)
+                    reached[state] = (now, word + written, starts)
+                if several and place < len(lattice) and state != "^":
+                    now += model.log_probability(state, "$")
+                    if "^" not in reached or reached["^"][0] < now:
+                        reached["^"] = (now, word + written + " ", starts + (place,))
         paths = reached
-    return max(paths.values())[1][:-1]
+    _, words, starts = max(paths.values())
+    return words[:-1].split(" "), starts
+
+
+def restore(token: str, model: CharacterModel, several: bool = False) -> list[str]:
+    """The likeliest plain words behind a lower-case token: one, unless it is long or may hold ``several``.
+
+    Long tokens are read in windows; each begins with the first word that starts in the
+    second half of the one before it.
+    """
+    lattice, found, at, half = _lattice(token), [], 0, LONGEST_DISGUISE // 2
+    several = several or len(lattice) > LONGEST_DISGUISE
+    while len(lattice) - at > LONGEST_DISGUISE:
+        words, starts = _likeliest(lattice[at:at + LONGEST_DISGUISE], model, several)
+        found += [w for w, start in zip(words, starts) if start < half]
+        at += next((start for start in starts if start >= half), half)
+    return found + _likeliest(lattice[at:], model, several)[0]
 
 
 @dataclass(frozen=True)
@@ -122,19 +146,22 @@ class _Readings(dict):
     def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        word = _EDGES.sub("", token)
-        if len(word) <= LONGEST_DISGUISE and any(c.isalpha() for c in word) and (
+        word = _OUTSIDE.sub("", token)
+        words = [word]
+        if any(c.isalpha() for c in word) and (
                 _DISGUISED.search(word) or not self.collapsed.isdisjoint(_readings(_RUN.sub(r"\1", word)))):
-            word = restore(word, self.characters)
-        self[token] = found = tuple(r for r in _readings(word) if r in self.known)
+            words = restore(word, self.characters)
+        self[token] = found = self._known(words)
         return found
 
+    def _known(self, words: list[str]) -> tuple[str, ...]:
+        return tuple(r for word in words for r in _readings(word) if r in self.known)
+
     def of(self, text: str) -> Counter:
         lowered = text.lower()
         found = Counter(r for readings in filter(None, map(self.__getitem__, lowered.split())) for r in readings)
         for spaced in _SPACED.findall(lowered):
-            joined = re.sub(r"[ ._*-]+", "", spaced)
-            found.update(self[joined] if len(joined) <= LONGEST_DISGUISE else [t for t in self.known if t in joined])
+            found.update(self._known(restore(re.sub(r"[ ._*-]+", "", spaced), self.characters, several=True)))
         return found
 
 

@@ -175,6 +175,10 @@ def test_disguised_insults_are_found(spark):
     texts = ["an idiot", "an 1d10t!", "i d i o t", "idiooot", "m0r0n", "river stone", None, "", "x"]
     got = {r["doc_id"]: r["score"] for r in score_toxicity(frame(spark, texts), model).collect()}
     assert all(got[i] >= 0.5 for i in range(1, 6)) and all(got[i] < 0.5 for i in (6, 7, 8, None))
+    hidden = ["you are a m o r o n", "t a r e m i m o r o n", "idi" + "o" * 60 + "t", "idio+", "idiot!!",
+              " ".join("taremi" * 8 + "1d10t"), "taremi-" * 8 + "m0r0n", "taremi!", " ".join("taremi" * 8), ""]
+    got = {r["doc_id"]: r["score"] for r in score_toxicity(frame(spark, hidden), model).collect()}
+    assert [i for i in range(1, 10) if got[i] >= 0.5] == [1, 2, 3, 4, 5, 6, 7]
 
 
 def test_texts_with_common_words_are_all_learned_from(spark):
