@@ -31,15 +31,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
     return score_toxicity(docs, model, score="_score", found="_terms").where("_score < 0.5").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a table with a number ``_row`` for every row; ids may be null or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return docs.join(find_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row, one with the largest id, of each group of equal texts."""
+    rows = _numbered(docs)
+    copies = find_copies(rows.withColumn("_place", F.struct("doc_id", "_row")), key="_place")
+    return rows.join(copies.where("kept").select("_place._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of similar ones."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row, one with the smallest id, of each group of similar texts."""
+    rows = _numbered(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = (similar_documents(rows, key="_row").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(place).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
