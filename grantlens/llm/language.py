@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table of bit masks serves all languages: bit ``i`` of every slot belongs to language
-``i``, so looking up an n-gram's slots and combining their masks with AND returns the set
+One table of bit masks serves up to 64 languages, and further tables the next ones: bit
+``i`` of every slot belongs to language ``i``, so looking up an n-gram's slots and combining their masks with AND returns the set
 of languages that contain the n-gram.  Summed over a text, every language gets the number
 of its n-grams; subtracting the hits that its filter's fill would give by chance makes
 languages with filters of different fill comparable, and the largest share decides.
@@ -24,7 +24,7 @@ from pyspark.sql.functions import pandas_udf
 from grantlens.llm.common import bounded_sample
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 64  # bits of a mask; further, rarer languages are not learned
+MASK_BITS = 64      # languages of one table of masks
 SLOT_BITS = 20
 SLICE_CHARS = 1 << 20
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
@@ -70,19 +70,22 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: tuple[str, ...]
-    masks: np.ndarray      # one bit mask per slot
-    chance: np.ndarray     # per language, the share of foreign n-grams that its filter accepts
-
-    def languages_of(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the mask of all languages that contain it."""
-        first, second = _slots(grams)
-        return self.masks[first] & self.masks[second]
+    masks: tuple[np.ndarray, ...]   # for every 64 languages, one bit mask per slot
+    chance: np.ndarray              # per language, the share of foreign n-grams that its filter accepts
+
+    def hits(self, grams: np.ndarray) -> np.ndarray:
+        """For each language, how many of the n-grams it contains."""
+        (first, second), counts = _slots(grams), []
+        for masks in self.masks:
+            found = masks[first] & masks[second]
+            bits = min(len(self.languages) - len(counts), MASK_BITS)
+            counts += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(bits)]
+        return np.array(counts, dtype=float)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         hits, total, letters = np.zeros(len(self.languages)), 0, 0
         for grams, n_letters in text_grams(text):
-            found = self.languages_of(grams)
-            hits += [np.count_nonzero(found & found.dtype.type(1 << i)) for i in range(len(hits))]
+            hits += self.hits(grams)
             total, letters = total + len(grams), letters + n_letters
         if not letters or not len(hits):
             return UNDETERMINED, 0.0
@@ -109,25 +112,26 @@ def fit_language_filters(rows: DataFrame, text: str = "text", language: str = "l
     where there are ten or more, contain it.
     """
     known = rows.where(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.col(language) != UNDETERMINED))
-    common = [r[0] for r in known.groupBy(language).count()
-              .orderBy(F.desc("count"), language).limit(MAX_LANGUAGES).collect()]
-    sample = (bounded_sample(known.where(F.col(language).isin(common)), language, key, texts_per_language)
+    common = [r[0] for r in known.groupBy(language).count().orderBy(F.desc("count"), language).collect()]
+    sample = (bounded_sample(known, language, key, texts_per_language)
               .select(F.col(language).alias("language"), F.col(text).alias("text")))
     counted = (sample.mapInPandas(_sample_grams, "language string, gram long, texts long")
                .groupBy("language", "gram").agg(F.sum("texts").alias("texts")))
-    sizes = {r[0]: r[1] for r in sample.groupBy("language").count().collect()}
-    least = F.lit(None)
-    for name, n in sizes.items():
-        least = F.when(F.col("language") == name, max(least_share * n, 2 if n >= 10 else 1)).otherwise(least)
-    found = counted.where(F.col("texts") >= least).select("language", "gram").toPandas()
-    languages = tuple(name for name in common if name in sizes)  # ties go to the more frequent
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= 8 * t().itemsize)
-    masks = np.zeros(1 << SLOT_BITS, dtype=kind)
+    sizes = sample.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    least = F.greatest(least_share * F.col("n"), F.when(F.col("n") >= 10, 2).otherwise(1))
+    found = (counted.join(F.broadcast(sizes), "language").where(F.col("texts") >= least)
+             .select("language", "gram").toPandas())
+    grams = {name: group.to_numpy().astype(np.uint32) for name, group in found.groupby("language")["gram"]}
+    languages = tuple(name for name in common if name in grams)  # ties go to the more frequent
+    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64)
+                if min(len(languages), MASK_BITS) <= 8 * t().itemsize)
+    masks = tuple(np.zeros(1 << SLOT_BITS, dtype=kind) for _ in range(0, len(languages), MASK_BITS))
     chance = np.zeros(len(languages))
     for i, name in enumerate(languages):
-        for slots in _slots(found.loc[found["language"] == name, "gram"].to_numpy().astype(np.uint32)):
-            masks[slots] |= kind(1 << i)
-        chance[i] = (np.count_nonzero(masks & kind(1 << i)) / len(masks)) ** 2
+        table, bit = masks[i // MASK_BITS], kind(1 << i % MASK_BITS)
+        for slots in _slots(grams[name]):
+            table[slots] |= bit
+        chance[i] = (np.count_nonzero(table & bit) / len(table)) ** 2
     return LanguageFilters(languages, masks, chance)
 
 

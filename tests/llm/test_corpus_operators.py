@@ -164,6 +164,16 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_every_language_is_learned(spark):
+    draw = random.Random(12)
+    letters = [chr(0x4E00 + i) for i in range(70 * 4)]   # four letters of its own for each language
+    text = lambda i: "".join(draw.choices(letters[4 * i:4 * i + 4], k=40))
+    rows = [(i, text(i % 70), f"l{i % 70}") for i in range(70 * 6)]
+    filters = fit_language_filters(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    got = identify_language(frame(spark, [text(i) for i in range(70)] + [""]), filters).where("doc_id is not null").collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in got} == {i + 1: f"l{i}" for i in range(70)}
+
+
 def test_disguised_insults_are_found(spark):
     """The insults and the texts around them are made up for this test."""
     draw = random.Random(8)
