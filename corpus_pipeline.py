@@ -20,9 +20,9 @@ from grantlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or letters."""
+    """Drop documents whose language cannot be told: without letters, or like no known language."""
     return (identify_language(docs, fit_language_filters(docs), prediction="_language", score="_score")
-            .where(F.col("_language") != UNDETERMINED).select(*docs.columns))
+            .where((F.col("_language") != UNDETERMINED) & (F.col("_score") > 0)).select(*docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_copies, drop_near_copies
+from corpus_pipeline import drop_copies, drop_near_copies, keep_known_languages
 
 LONG = " ".join(f"word{i}" for i in range(60))
 
@@ -19,3 +19,9 @@ def test_one_row_of_similar_texts_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = [tuple(r) for r in drop_near_copies(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(4, LONG + " more"), (None, "another text"), (5, "a third one")], key=str)
+
+
+def test_texts_like_no_known_language_are_dropped(spark):
+    rows = [(i, "the stone and the river", "en") for i in range(20)] + [(20, "камень и река", None), (21, "the river", None), (22, "12", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [*range(20), 21]
