@@ -135,7 +135,10 @@ def _terms(readings: Counter) -> set[str]:
 
 
 class _Readings(dict):
-    """Token to the readings of the word behind it that the model knows, filled as tokens appear."""
+    """Token to the readings of the word behind it that the model knows, filled as tokens appear.
+
+    A token that begins with a blank was written with spaces and may hold several words.
+    """
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
@@ -147,21 +150,18 @@ class _Readings(dict):
         if len(self) >= MEMO_WORDS:
             self.clear()
         word = _OUTSIDE.sub("", token)
-        words = [word]
+        words, spaced = [word], token.startswith(" ")
         if any(c.isalpha() for c in word) and (
-                _DISGUISED.search(word) or not self.collapsed.isdisjoint(_readings(_RUN.sub(r"\1", word)))):
-            words = restore(word, self.characters)
-        self[token] = found = self._known(words)
+                spaced or _DISGUISED.search(word) or not self.collapsed.isdisjoint(_readings(_RUN.sub(r"\1", word)))):
+            words = restore(word, self.characters, several=spaced)
+        self[token] = found = tuple(r for word in words for r in _readings(word) if r in self.known)
         return found
 
-    def _known(self, words: list[str]) -> tuple[str, ...]:
-        return tuple(r for word in words for r in _readings(word) if r in self.known)
-
     def of(self, text: str) -> Counter:
         lowered = text.lower()
         found = Counter(r for readings in filter(None, map(self.__getitem__, lowered.split())) for r in readings)
         for spaced in _SPACED.findall(lowered):
-            found.update(self._known(restore(re.sub(r"[ ._*-]+", "", spaced), self.characters, several=True)))
+            found.update(self[" " + re.sub(r"[ ._*-]+", "", spaced)])
         return found
 
 
