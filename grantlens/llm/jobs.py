@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from grantlens.llm.collocations import mine_collocations
 from grantlens.llm.common import id_remainder, read_table
+from grantlens.llm.decontamination import find_leaks
 from grantlens.llm.language import fit_language_filters, identify_language
 from grantlens.llm.naming import find_copies
 from grantlens.llm.ngram_join import similar_documents
@@ -71,3 +73,17 @@ def encode_document_pieces(spark: SparkSession, location: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = decode_ids(encode_texts(_documents(spark, location), model), model)
     return decoded.select("doc_id", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document stands in the benchmark's items, and in how many of them."""
+    leaks = find_leaks(_documents(spark, location), read_table(spark, location, "benchmark"))
+    return leaks.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.col("n_hit").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def mine_document_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return mine_collocations(_documents(spark, location))
