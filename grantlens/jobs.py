@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import audits, breakdowns, history, integrity, report, roles, summary, synth
 from grantlens.plans import bundles, cleanup, consolidation, ingest, review, synthesize, upsert
-from grantlens.plans.publish import default_target
+from grantlens.plans.publish import default_target, publish
 from grantlens.sources import sql, tables, writers
 from grantlens.sources.tables import load_tables
 from grantlens.streaming import runs
@@ -351,3 +351,17 @@ def adopt_business_roles(spark: SparkSession, location: str) -> DataFrame:
 
 def mine_access_bundles(spark: SparkSession, location: str) -> DataFrame:
     return bundles.mine_access_bundles(spark, location)
+
+
+def access_state_history(spark: SparkSession, location: str) -> DataFrame:
+    """Write the validity periods of every grant as a table, and return it."""
+    periods = history.access_state_history(tables.load_assignment_deliveries(spark, location))
+    return publish(spark, periods, default_target(spark, location, "access_state_history"))
+
+
+def review_finding_changes(spark: SparkSession, location: str) -> DataFrame:
+    return history.review_finding_changes(_t(spark, location), tables.load_assignment_deliveries(spark, location))
+
+
+def stream_dormancy_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return runs.stream_dormancy_alerts(spark, location)
