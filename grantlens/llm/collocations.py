@@ -27,10 +27,10 @@ from grantlens.llm.common import written
 
 LEAST_COUNT = 10
 TOP = 2000
-TASK_WORDS = 3_000_000           # words whose phrases a task sorts at once
+TASK_WORDS = 1_500_000           # words whose phrases a task sorts at once
 CHUNK_BYTES = 4 << 20            # of a very long text, split into words at once
 LABEL_BITS = 21                  # three labels fit in one number
-RANGE_BYTES = 8 << 20            # text per range; the cuts take about a millionth of that
+RANGE_BYTES = 4 << 20            # text per range; the cuts take about a millionth of that
 SAMPLED_DOCUMENTS = 50           # per range; they only decide where ranges are cut
 CUTS_TRIED = 8                   # per range
 
