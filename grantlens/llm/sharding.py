@@ -54,33 +54,39 @@ def shard_directory(sized: DataFrame, limit_bytes: int) -> DataFrame:
     return written(directory)
 
 
+def _placed(rows: DataFrame, carried: list[str], text: str, limit_bytes: int) -> DataFrame:
+    """``_row`` (the ``carried`` columns) with its ``bytes``, ``shard`` and ``bits``."""
+    # A stored number for each row, so that equal rows get different hashes and can be parted.
+    numbered = written(rows.select(F.struct(*carried).alias("_row"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
+                                   F.monotonically_increasing_id().alias("number")))
+    sized = numbered.select("_row", "bytes", F.xxhash64("number").alias("hash"))
+    directory = shard_directory(sized.select("hash", "bytes"), limit_bytes).select("bits", "prefix")
+    lengths = sorted(r[0] for r in directory.select("bits").distinct().collect()) or [0]   # at most 63
+    # a row meets exactly one of its prefixes in the directory
+    prefixes = F.array(*[F.struct(F.lit(b).alias("bits"), (_prefix(b) if b else F.lit(0).cast("long")).alias("prefix"))
+                         for b in lengths])
+    return (sized.select("_row", "bytes", F.inline(prefixes)).join(directory, ["bits", "prefix"])
+            .select("_row", "bytes", F.expr("shiftleft(1L, bits) + prefix").alias("shard"), "bits"))
+
+
 def assign_shards(rows: DataFrame, text: str = "text", key: str = "doc_id", limit_bytes: int = LIMIT_BYTES) -> DataFrame:
     """One row per input row: ``key``, its ``bytes``, its ``shard`` and that shard's ``bits``.
 
     The shard number is the prefix with a leading 1, so it is unique over all lengths.  A
-    null text has no bytes.  A single text above the limit has a shard of its own; rows that
-    repeat both key and text hash alike and share a shard whatever their size.
+    null text has no bytes.  Only a single text above the limit has a shard beyond it; rows
+    that repeat, or have no key, are placed one by one like all others.
     """
-    sized = written(rows.select(F.col(key).alias("key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
-                                F.xxhash64(F.col(key), F.col(text)).alias("hash")))
-    directory = shard_directory(sized, limit_bytes).select("bits", "prefix")
-    lengths = sorted(r[0] for r in directory.select("bits").distinct().collect())   # at most 63
-    # a row meets exactly one of its prefixes in the directory
-    prefixes = F.array(*[F.struct(F.lit(b).alias("bits"), (_prefix(b) if b else F.lit(0).cast("long")).alias("prefix"))
-                         for b in lengths] or [F.struct(F.lit(0).alias("bits"), F.lit(0).cast("long").alias("prefix"))])
-    return (sized.select("key", "bytes", F.explode(prefixes).alias("p"))
-            .select("key", "bytes", F.col("p.bits").alias("bits"), F.col("p.prefix").alias("prefix"))
-            .join(directory, ["bits", "prefix"])
-            .select(F.col("key").alias(key), "bytes", F.expr("shiftleft(1L, bits) + prefix").alias("shard"), "bits"))
+    return (_placed(rows, [key], text, limit_bytes)
+            .select(F.col(f"_row.`{key}`").alias(key), "bytes", "shard", "bits"))
 
 
-def write_shards(rows: DataFrame, folder: str, text: str = "text", key: str = "doc_id", limit_bytes: int = LIMIT_BYTES) -> DataFrame:
+def write_shards(rows: DataFrame, folder: str, text: str = "text", limit_bytes: int = LIMIT_BYTES) -> DataFrame:
     """Write the rows to ``folder``, one subfolder per shard, and return the written table.
 
-    Rows with a null key are written to the shard of their text.  The folder must be new.
+    Every row is written once.  The shard is the column ``shard`` of the result; a column of
+    that name in ``rows`` is replaced.  The folder must be new.
     """
-    shards = assign_shards(rows, text, key, limit_bytes).select(F.col(key).alias("_key"), "bytes", "shard").distinct()
-    placed = rows.join(shards, F.col(key).eqNullSafe(F.col("_key"))
-                       & (F.coalesce(F.octet_length(text), F.lit(0)) == F.col("bytes"))).drop("_key", "bytes")
+    kept = rows.drop("shard")
+    placed = _placed(kept, kept.columns, text, limit_bytes).select(*[F.col(f"_row.`{c}`").alias(c) for c in kept.columns], "shard")
     placed.repartition("shard").write.partitionBy("shard").parquet(folder)
     return rows.sparkSession.read.parquet(folder)
