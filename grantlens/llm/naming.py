@@ -28,7 +28,7 @@ def _numbered(distinct: DataFrame, *keys: str) -> DataFrame:
 def _block_names(blocks: DataFrame, texts: DataFrame) -> DataFrame:
     """``texts`` (one row per block, with its ``hash``) with the ``name`` of each block."""
     contents = blocks.select("hash", "block").groupBy("hash", "block").agg(F.count(F.lit(1)).alias("_n"))
-    names = _numbered(contents.groupBy("hash").agg(F.count(F.lit(1)).alias("contents")), "hash")
+    names = _numbered(contents.groupBy("hash").agg(F.count(F.lit(1)).alias("contents")), "hash")    # stored, see find_copies
     plain = texts.join(names.where("contents = 1").select("hash", "name"), "hash")
     shared = names.where("contents > 1").select("hash")
     if shared.isEmpty():
@@ -85,7 +85,8 @@ def find_copies(rows: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     is the smallest.  Rows that repeat the key that stays all count as kept.
     """
     named = written(name_texts(rows, text, key))
-    groups = named.groupBy("level", "name").agg(F.max(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # stored first: only then can Spark split the join at a large group
+    groups = written(named.groupBy("level", "name").agg(F.max(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     return (named.join(groups, ["level", "name"])
             .select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("sha256").alias("text_sha256")))
