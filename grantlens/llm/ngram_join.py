@@ -34,7 +34,7 @@ WORDS = 5
 SIMILARITY = 75                  # per cent
 BLOCK_SETS = 2048                # sets of a gathering that one task compares with as many others
 BROADCAST_ROWS = 1_000_000       # 16 bytes each
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 MISS = math.log(1e-12)           # chance that a set has too few segments, before it is dealt anew
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -2,8 +2,8 @@
 
 Writers hide insults by leetspeak (``1d10t``), spacing (``i d i o t``) and repetition
 (``idiooot``).  This is treated as a noisy channel: every observed character spans a small
-lattice of letters it may stand for, a character language model learned from the training
-texts weighs the paths, and a Viterbi search restores the likeliest word.  Restored and
+lattice of letters it may stand for, a character language model learned from all texts
+weighs the paths, and a Viterbi search restores the likeliest word.  Restored and
 plain words are then scored together.
 
 The score comes from telling terms: words and word beginnings, each seen once or at least
@@ -34,16 +34,17 @@ SUBSTITUTION = math.log(0.3)   # cost of reading a sign as a letter
 REPETITION = math.log(0.3)     # cost of reading a run of one letter as two
 ORDER = 5                      # characters of an n-gram of the language model
 LONGEST_DISGUISE = 40          # runs of one character that are read at once; longer tokens hold several words
-MEMO_WORDS = 400_000           # restored tokens that a task remembers
+MEMO_WORDS = 200_000           # restored tokens that a task remembers
 
 BEGINNINGS = range(4, 10)      # letters of a word beginning that can be a term
 
-_EDGES = re.compile(r"^(?:[^\w@$!|+]+|[@$!|+]{2,})+|[^\w]+$")
-_OUTSIDE = re.compile(r"^(?:[^\w@$!|+]+|[@$!|+]{2,})+|[^\w@$!|+]+$")   # closing signs may be letters
-_CLOSING = re.compile(r"\W+$")
+# Runs of one sign can be very long: no pattern may match a run in more than one way, or from within.
+_EDGES = re.compile(r"^(?:[^\w@$!|+]|[@$!|+]{2,})++|(?<!\W)\W+$")
+_OUTSIDE = re.compile(r"^(?:[^\w@$!|+]|[@$!|+]{2,})++|(?<![^\w@$!|+])[^\w@$!|+]+$")   # closing signs may be letters
+_CLOSING = re.compile(r"(?<!\W)\W+$")
 _DISGUISED = re.compile(r"(.)\1\1|[\W\d_]", re.DOTALL)
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
-_SPACED = re.compile(r"(?<!\S)(?:\S[ ._*-]+){2,}\S(?!\w)")
+_SPACED = re.compile(r"(?<!\S)(?:[^\s._*-][ ._*-]++){2,}[^\s._*-](?!\w)")
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,11 @@ def restore(token: str, model: CharacterModel, several: bool = False) -> list[st
     lattice, found, at, half = _lattice(token), [], 0, LONGEST_DISGUISE // 2
     several = several or len(lattice) > LONGEST_DISGUISE
     while len(lattice) - at > LONGEST_DISGUISE:
-        words, starts = _likeliest(lattice[at:at + LONGEST_DISGUISE], model, several)
+        window = lattice[at:at + LONGEST_DISGUISE]
+        if not any(letter and not cost for letters in window for letter, cost in letters):
+            at += half    # signs and digits alone hide no word
+            continue
+        words, starts = _likeliest(window, model, several)
         found += [w for w, start in zip(words, starts) if start < half]
         at += next((start for start in starts if start >= half), half)
     return found + _likeliest(lattice[at:], model, several)[0]
@@ -178,19 +183,35 @@ def _text_terms(text: str | None) -> set[str]:
 
 
 def _count_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = {"toxic": Counter(), "clean": Counter(), "gram": Counter()}
+    counts = {"toxic": Counter(), "clean": Counter()}
     for batch in batches:
         for text, label in zip(batch["text"], batch["toxic"]):
             counts["toxic" if label else "clean"].update(_text_terms(text))
-            for word in _words(text):
-                padded = f"^{word}$"
-                counts["gram"].update(padded[i:j] for i in range(len(padded))
-                                      for j in range(i + 1, min(i + ORDER, len(padded)) + 1))
     for kind, found in counts.items():
         if found:
             yield pd.DataFrame({"kind": kind, "item": list(found), "n": list(found.values())})
 
 
+def character_model(texts: DataFrame, text: str = "text", least_share: float = 1e-6) -> CharacterModel:
+    """Counts of character n-grams over the words of all texts.
+
+    A word counts by the number of texts with it, up to a rounding: once for every power of
+    two.  So names and typing errors that one text repeats gain little.  N-grams rarer than
+    ``least_share`` of all letters are left out, which bounds the model: it has at most
+    ``ORDER`` / ``least_share`` of them.
+    """
+    word = F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+")))
+    words = (texts.select(word.alias("word")).where("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+             .select(F.concat(F.lit("^"), "word", F.lit("$")).alias("word"), F.floor(F.log2("n") + 1).alias("n")))
+    at = F.explode(F.sequence(F.lit(1), F.char_length("word")))
+    length = F.explode(F.sequence(F.lit(1), F.least(F.lit(ORDER), F.char_length("word") - F.col("at") + 1)))
+    grams = written(words.withColumn("at", at).withColumn("length", length)
+                    .groupBy(F.substring("word", F.col("at"), F.col("length")).alias("gram")).agg(F.sum("n").alias("n")))
+    total = grams.where(F.char_length("gram") == 1).agg(F.sum("n")).first()[0] or 1
+    often = grams.where(F.col("n") >= max(3, least_share * total)).toPandas()
+    return CharacterModel(dict(zip(often["gram"], often["n"].tolist())), total)
+
+
 def _telling_terms(terms: list[str], held: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray, n_terms: int,
                    least_share: float) -> tuple[dict[str, float], float]:
     """Pick terms one by one; ``held[i, j]`` says whether text i has term j.
@@ -230,7 +251,7 @@ def _telling_terms(terms: list[str], held: np.ndarray, toxic: np.ndarray, stands
 def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
                  label: str = "toxic", texts_per_label: int = 5000, candidates: int = 2000,
                  least_share: float = 0.75) -> ToxicityModel:
-    """Learn telling terms and the character model from labelled texts.
+    """Learn telling terms from labelled texts, and the character model from all texts.
 
     ``labels`` holds ``key`` and ``label`` (1 for toxic).  About ``texts_per_label`` different
     texts of each label are read at most; that bound also allows broadcasting their ids.
@@ -250,13 +271,12 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: s
                      .groupBy("content", "toxic").agg(F.first("text").alias("text")))
     counted = written(sample.select("text", "toxic").mapInPandas(_count_items, "kind string, item string, n long")
                       .groupBy("item").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k)
-                                             for k in ("toxic", "clean", "gram")])
-                      .where("toxic + clean >= 2 or gram >= 3"))
-    grams = counted.where("gram >= 3").select("item", "gram").toPandas()
+                                             for k in ("toxic", "clean")])
+                      .where("toxic + clean >= 2"))
     all_toxic, all_clean = (F.col(k) * stands_for.get(i, 1.0) for k, i in (("toxic", 1), ("clean", 0)))
     leaning = all_toxic / (all_toxic + all_clean) * F.sqrt("toxic")
     terms = [r[0] for r in counted.where("toxic >= 2").orderBy(leaning.desc(), "item").limit(candidates).collect()]
-    n_terms = counted.where("toxic + clean >= 2").count()
+    n_terms = counted.count()
     place = {t: i for i, t in enumerate(terms)}
 
     @pandas_udf("array<int>")
@@ -269,9 +289,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, text: str = "text", key: s
         held[i, row[1]] = True
     telling, rest = _telling_terms(terms, held, np.array([float(r[0]) for r in rows]),
                                    np.array([stands_for[r[0]] for r in rows]), n_terms, least_share)
-    single = grams["item"].str.len() == 1
-    return ToxicityModel(telling, rest, CharacterModel(dict(zip(grams["item"], grams["gram"])),
-                                                       max(int(grams.loc[single, "gram"].sum()), 1)))
+    return ToxicityModel(telling, rest, character_model(texts, text))
 
 
 def score_toxicity(texts: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score",

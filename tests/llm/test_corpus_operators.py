@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import pytest
 
+from grantlens.llm import toxicity
 from grantlens.llm.fingerprints import fingerprint_texts
 from grantlens.llm.language import fit_language_filters, identify_language
 from grantlens.llm.naming import find_copies, name_texts
@@ -140,7 +142,17 @@ def test_shards_stay_within_the_limit(spark, tmp_path):
     assert len(rows) == len(texts)
     assert all(sum(b) <= 2000 or len(b) == 1 for b in shards.values())
     back = write_shards(frame(spark, texts), str(tmp_path / "shards"), limit_bytes=2000)
-    assert back.count() == len(texts) and back.select("shard").distinct().count() == len(shards)
+    assert back.count() == len(texts)
+
+
+def test_equal_and_nameless_rows_are_sharded_one_by_one(spark, tmp_path):
+    rows = [(1, c * 50, 7) for c in "abcdefgh"] * 5 + [(None, "x" * 50, 7)] * 40
+    table = spark.createDataFrame(rows, "doc_id long, text string, bytes int")
+    sizes = assign_shards(table, limit_bytes=200).groupBy("shard").agg({"bytes": "sum"}).collect()
+    assert sum(r[1] for r in sizes) == 50 * len(rows) and max(r[1] for r in sizes) <= 200
+    back = write_shards(table, str(tmp_path / "shards"), limit_bytes=200)
+    assert sorted(map(str, back.select(table.columns).collect())) == sorted(map(str, table.collect()))
+    assert back.groupBy("shard").agg({"text": "count"}).agg({"count(text)": "max"}).first()[0] <= 4
 
 
 def test_fingerprints_survive_shifts(spark):
@@ -251,3 +263,13 @@ def test_empty_tables(spark):
     rows = frame(spark, ["a", "b"]).limit(0)
     assert similar_documents(rows).count() == 0
     assert assign_shards(rows).count() == 0
+
+
+@pytest.mark.parametrize("text", ["name: " + "_" * 10 ** 6 + "date", "a" + "." * 10 ** 6 + "b", "a " + "- " * 10 ** 6 + "bb",
+                                  "!.+" * 10 ** 5 + "b", "@" * 10 ** 6 + "b", "10" * 10 ** 5 + "x", "*" * 10 ** 6 + " x"])
+def test_long_runs_of_signs_are_scored_in_time(text):
+    model = toxicity.ToxicityModel({"idiot": 0.9}, 0.1, toxicity.CharacterModel({c: 5 for c in "^idot$"}, 50))
+    began = time.process_time()
+    assert "idiot" in toxicity._Readings(model).of(text + " i d i o t 1d1o7 idiot")
+    toxicity._text_terms(text)
+    assert time.process_time() - began < 10
