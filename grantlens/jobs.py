@@ -365,3 +365,7 @@ def review_finding_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_dormancy_alerts(spark: SparkSession, location: str) -> DataFrame:
     return runs.stream_dormancy_alerts(spark, location)
+
+
+def cover_access_with_roles(spark: SparkSession, location: str) -> DataFrame:
+    return bundles.cover_access_with_roles(spark, location)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 from itertools import combinations
 
@@ -11,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlens.model import DELIVERIES, RAW_SCHEMAS, TYPED_SCHEMAS
-from grantlens.operators.history import access_risk_trend
-from grantlens.plans.bundles import mine_access_bundles
+from grantlens.operators.history import access_on_days, access_risk_trend, access_state_history
+from grantlens.plans.bundles import cover_access_with_roles, mine_access_bundles
 from grantlens.plans.cleanup import access_cleanup, adopt_business_roles
 from grantlens.sources.tables import read_raw
 
@@ -89,3 +90,67 @@ def test_trend_of_one_pair(spark):
     found = access_risk_trend(employees, deliveries, dormant_days=30)
     assert [tuple(r)[1:] for r in found.collect()] == [(1, 0, 0), (2, 1, 0), (2, 1, 1), (2, 0, 1)]
     assert access_risk_trend(employees, deliveries.where(F.lit(False))).isEmpty()
+
+
+def test_many_shared_names_are_one_bundle(spark):
+    names = [f"name {i:02}" for i in range(70)]    # more than one mask holds
+    folder = _folder(spark)
+    _write(spark, folder, [names] * 20 + [["other"]], ["A"] * 10 + ["B"] * 10 + [None])
+    found = mine_access_bundles(spark, folder, target=_folder(spark)).collect()
+    assert [(r.entitlements, r.holders, r.departments) for r in found] == [(names, 20, 2)]
+
+
+def _roles_by_hand(held, bundles):
+    left, chosen = [set(names) for names in held], []
+    while True:
+        best = []
+        for names in bundles:
+            members = [i for i, all_names in enumerate(held) if names <= all_names and len(names & left[i]) > 1]
+            replaced = sum(len(names & left[i]) for i in members)
+            best.append((len(members) - replaced, sorted(names), members, replaced))
+        if not best or min(best)[0] >= 0:
+            return chosen, left
+        saved, names, members, replaced = min(best)
+        chosen.append((names, members, replaced, -saved))
+        for i in members:
+            left[i] -= set(names)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_roles_cover_access_as_chosen_by_hand(spark, seed):
+    draw = random.Random(seed)
+    jobs = [set(draw.sample("abcdefgh", 4)) for _ in range(4)]
+    held = [set().union(*draw.sample(jobs, draw.choice([1, 2]))) | set(draw.sample("ijkl", 1)) for _ in range(40)]
+    folder, target = _folder(spark), _folder(spark)
+    _write(spark, folder, held, ["A"] * 40)
+    bundles = [set(r.entitlements) for r in mine_access_bundles(spark, folder, 0.05, _folder(spark)).collect()]
+    roles, left = _roles_by_hand(held, bundles)
+    got = cover_access_with_roles(spark, folder, 0.05, target).collect()
+    assert [tuple(r) for r in got] == [(i, n, len(m), replaced, saved) for i, (n, m, replaced, saved) in enumerate(roles, 1)]
+    written = {n: {tuple(r) for r in spark.read.parquet(os.path.join(target, n)).collect()} for n in ("memberships", "direct_grants")}
+    assert written["memberships"] == {(i, m) for i, role in enumerate(roles, 1) for m in role[1]}
+    direct = {(r[0], r[-1]) for r in written["direct_grants"]}
+    assert direct >= {(i, name) for i, names in enumerate(left) for name in names}
+    by_role = {(m, name) for names, members, _, _ in roles for m in members for name in names}
+    assert direct | by_role == {(i, name) for i, names in enumerate(held) for name in names} and not direct & by_role
+
+
+def _deliveries(spark, seed, n=300):
+    """Made-up deliveries in no order, with repeats and dates that denote none."""
+    draw, start = random.Random(seed), dt.date(2026, 1, 1)
+    some_day = lambda: draw.choice([None, start + dt.timedelta(days=draw.randrange(-250, 60))])
+    rows = [(1, start + dt.timedelta(days=7 * draw.randrange(9)), draw.randrange(12), draw.randrange(6), some_day(), some_day())
+            for _ in range(n)]
+    return spark.createDataFrame(rows + rows[:40], TYPED_SCHEMAS[DELIVERIES]).repartition(4), rows
+
+
+def test_state_on_any_day_matches_a_replay(spark):
+    deliveries, rows = _deliveries(spark, 3)
+    days = [dt.date(2025, 12, 31) + dt.timedelta(days=n) for n in (0, 1, 8, 20, 57, 58, 400)]
+    want = set()
+    for day in days:
+        for pair in {r[2:4] for r in rows if r[1] <= day}:
+            known = [r for r in rows if r[1] <= day and r[2:4] == pair]
+            want.add((day, *pair, min((r[4] for r in known if r[4]), default=None), max((r[5] for r in known if r[5]), default=None)))
+    found = access_on_days(access_state_history(deliveries), spark.createDataFrame([(d,) for d in days], "day date")).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
