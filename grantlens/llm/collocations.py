@@ -289,8 +289,16 @@ def mine_collocations(documents: DataFrame, text: str = "text", lang: str = "lan
     frequent = written(texts.mapInArrow(_count_phrases(cuts), _AUTOMATON).groupBy("lang", "part")
                        .applyInArrow(_unite(cuts, least_count), _FREQUENT))
     n_words = frequent.where("part < 0").groupBy("lang").agg(F.sum("a").alias("n"))
-    scored = (frequent.where("part >= 0").groupBy("lang", "part").applyInArrow(_compose, _SCORED)
-              .withColumn("phrase", F.col("phrase").cast("string")))
+    scored = written(frequent.where("part >= 0").groupBy("lang", "part").applyInArrow(_compose, _SCORED)
+                     .select("lang", F.col("phrase").cast("string").alias("phrase"), "a", "l", "r", "score",
+                             F.floor(F.log2(F.col("score") + 1) * 50).alias("class")))
+    # Classes of nearly equal scores, a thousand at most, show which phrases cannot be among the
+    # first, so that only few are ranked in one task.
+    above = Window.partitionBy("lang").orderBy(F.desc("class"))
+    leading = written(scored.groupBy("lang", "class").agg(F.count(F.lit(1)).alias("size"))
+                      .withColumn("before", F.sum("size").over(above) - F.col("size")).where(F.col("before") < top)
+                      .groupBy("lang").agg(F.min("class").alias("least")))
+    scored = scored.join(leading, "lang").where("class >= least")
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.withColumn("rank", F.row_number().over(best_first).cast("long")).where(F.col("rank") <= top)
             .join(n_words, "lang").select(F.col("lang").alias(lang), "rank", "phrase", "a", "l", "r", "n", "score"))
