@@ -1,15 +1,13 @@
 """Incremental upsert of assignment deliveries into the consolidated table.
 
-The table is a sequence of immutable snapshots ``<table>/v=<n>/`` and a commit log
-``<table>/_commits/<n>.json``.  Applying a delivery reads the current snapshot, merges
-the consolidated delivery into it (see
-:func:`grantlens.operators.breakdowns.merge_consolidated`), writes snapshot n+1 and
-only then publishes commit n+1 by an atomic rename.  Readers always open the snapshot
-of the newest commit, so they see the table before or after a delivery, never a
-half-written one.  Each commit lists every delivery id applied so far: a delivery
-submitted again after a stop is recognised and skipped, so it is applied exactly
-once.  Snapshots are copy-on-write: a delivery rewrites the table once, as one
-shuffle keyed by the pair.
+The table is cut into buckets by a hash of the employee id.  A commit log,
+``<table>/_commits/<n>.json``, names the folder that holds each bucket.  Applying a delivery
+merges it (see :func:`grantlens.operators.breakdowns.merge_consolidated`) with the buckets
+of its employees, writes these to new folders, and only then publishes commit n+1 by an atomic
+link.  Readers open the folders of the newest commit, so they see the table before or after
+a delivery, never a half-written one.  Each commit lists all deliveries applied so far, so one
+that is submitted again is recognised and skipped.  Files are known by their rows: a copy under
+another name or date is the same delivery.
 
 The commit log links files in a POSIX folder (a local disk or a shared mount) and refuses
 other locations; object stores need a transactional table format instead.
@@ -20,14 +18,16 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from grantlens.model import ASSIGNMENTS, DATE_COLUMNS, RAW_SCHEMAS
 from grantlens.functions.dates import parse_date_columns
 from grantlens.operators.breakdowns import consolidate, merge_consolidated
 from grantlens.sources.paths import is_local
-from grantlens.sources.writers import read_written, write_dataset
+
+BUCKETS = 64    # of one table; a bucket can have any number of files
 
 CONSOLIDATED_SCHEMA = T.StructType([
     T.StructField("employee_id", T.LongType(), True),
@@ -56,12 +56,17 @@ def current_commit(table: str) -> dict | None:
         return json.load(fh)
 
 
+def _read_buckets(spark: SparkSession, table: str, folders: Iterable[str]) -> DataFrame:
+    paths = [os.path.join(table, folder) for folder in folders]
+    return spark.read.schema(CONSOLIDATED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CONSOLIDATED_SCHEMA)
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The consolidated table as of its newest commit (empty before the first)."""
     commit = current_commit(table)
     if commit is None:
         return spark.createDataFrame([], CONSOLIDATED_SCHEMA)
-    return read_written(spark, os.path.join(table, commit["snapshot"]), CONSOLIDATED_SCHEMA)
+    return _read_buckets(spark, table, commit["buckets"].values())
 
 
 def _publish_commit(table: str, commit: dict) -> None:
@@ -83,19 +88,25 @@ def apply_delivery(spark: SparkSession, table: str, delivery: DataFrame, *delive
     """Upsert the raw assignment rows of ``delivery`` into ``table`` once.
 
     Returns the version that holds the delivery.  ``delivery_ids`` name what it consists of
-    (for example its files); a delivery applied as a whole before is not applied again.
+    (for example its files).  If all of them were applied before, nothing happens; if only some
+    were, the delivery is refused, since its rows cannot be told apart.
     """
-    commit = current_commit(table)
-    applied = list(commit["deliveries"]) if commit else []
-    if set(delivery_ids) <= set(applied) and commit:
+    commit = current_commit(table) or {"version": 0, "deliveries": [], "buckets": {}}
+    known = set(delivery_ids) & set(commit["deliveries"])
+    if known and known == set(delivery_ids):
         return commit["version"]
-    version = (commit["version"] + 1) if commit else 1
+    if known:
+        raise ValueError(f"already applied, submit the others alone: {sorted(known)}")
+    version, bucket = commit["version"] + 1, F.pmod(F.xxhash64("employee_id"), F.lit(BUCKETS)).cast("int")
     typed = parse_date_columns(delivery.select("employee_id", "entitlement_id", "granted_date", "last_used_date"),
                                DATE_COLUMNS[ASSIGNMENTS])
-    merged = merge_consolidated(read_table(spark, table), consolidate(typed))
-    snapshot = f"v={version}-{uuid.uuid4().hex}"   # writers of one version never share a folder
-    write_dataset(merged, os.path.join(table, snapshot))
-    _publish_commit(table, {"version": version, "snapshot": snapshot, "deliveries": applied + list(delivery_ids)})
+    touched = [str(r[0]) for r in typed.select(bucket).distinct().collect()]
+    current = _read_buckets(spark, table, [commit["buckets"][b] for b in touched if b in commit["buckets"]])
+    folder = f"v={version}-{uuid.uuid4().hex}"   # writers of one version never share a folder
+    (merge_consolidated(current, consolidate(typed)).withColumn("bucket", bucket)
+     .repartitionByRange("bucket", "employee_id").write.partitionBy("bucket").parquet(os.path.join(table, folder)))
+    _publish_commit(table, {"version": version, "deliveries": commit["deliveries"] + list(delivery_ids),
+                            "buckets": commit["buckets"] | {b: f"{folder}/bucket={b}" for b in touched}})
     return version
 
 
@@ -107,16 +118,18 @@ def upsert_deliveries(spark: SparkSession, table: str, deliveries) -> DataFrame:
 
 
 def upsert_new_files(spark: SparkSession, table: str, source: str) -> DataFrame:
-    """Apply the Parquet files under ``source`` that ``table`` does not hold yet; return the table.
+    """Apply the Parquet files under ``source`` whose rows ``table`` does not hold yet; return the table.
 
-    A file is known by its path, size and time of change, so files added between two runs
-    are applied once, and a file written anew counts as a new delivery.
+    A file is known by the number of its rows and two sums of their hashes.  So a file that is
+    copied, renamed or dated anew is not applied again, while one with other rows is.
     """
-    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime").collect()
+    rows = spark.read.schema(RAW_SCHEMAS[ASSIGNMENTS]).parquet(source).select("*", F.col("_metadata.file_path").alias("_file"))
+    columns = RAW_SCHEMAS[ASSIGNMENTS].names
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")).cast("string")
+    files = rows.groupBy("_file").agg(F.concat_ws("|", F.count(F.lit(1)), total(1), total(2)).alias("rows")).collect()
     commit = current_commit(table)
     applied = set(commit["deliveries"]) if commit else set()
-    new = {f"{f['path']}|{f['length']}|{f['modificationTime'].isoformat()}": f["path"] for f in files}
-    new = {name: path for name, path in new.items() if name not in applied}
+    new = {r["rows"]: r["_file"] for r in files if r["rows"] not in applied}
     if new:
-        apply_delivery(spark, table, spark.read.schema(RAW_SCHEMAS[ASSIGNMENTS]).parquet(*new.values()), *new)
+        apply_delivery(spark, table, rows.where(F.col("_file").isin(*new.values())), *new)
     return read_table(spark, table)
