@@ -4,6 +4,7 @@ after a stop, give the table that consolidation of the whole table gives."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from grantlens.operators.breakdowns import consolidated_assignments
@@ -64,3 +65,20 @@ def test_files_added_between_runs_are_applied_once(spark):
     got = upsert.upsert_new_files(spark, table, "file://" + source)
     assert upsert.current_commit(table)["version"] == 2
     assert_same(got, consolidated_assignments(load_tables(spark, location)).toPandas())
+
+
+def test_copied_and_renamed_files_count_once(spark):
+    raw = read_raw(spark, os.path.join(data_root(), "odd"), "access_assignments").limit(500).repartition(1)
+    source = os.path.join(os.path.dirname(_table(spark)), "incoming")
+    table = _table(spark)
+    raw.write.parquet(source)
+    before = upsert.upsert_new_files(spark, table, source).toPandas()
+    (name,) = [f for f in os.listdir(source) if f.endswith(".parquet")]
+    shutil.copy(os.path.join(source, name), os.path.join(source, "again.parquet"))
+    os.utime(os.path.join(source, name), (1, 1))
+    assert_same(upsert.upsert_new_files(spark, table, source), before)
+    # one more employee touches one bucket
+    folders = upsert.current_commit(table)["buckets"]
+    upsert.apply_delivery(spark, table, raw.limit(1), "one row")
+    now = upsert.current_commit(table)["buckets"]
+    assert sum(now[b] != folders[b] for b in folders) == 1
