@@ -35,12 +35,15 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` as a table in the shared checkpoint folder, read back: it cuts the lineage.
 
     A lost executor then costs a re-read, and values that depend on how rows were dealt
-    out stay as they were written.  A session without a checkpoint folder gets one.
+    out stay as they were written.  A local session without a checkpoint folder gets one; on a
+    cluster the folder must be shared, so there it has to be set.
     """
     spark = df.sparkSession
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         folder = context.getCheckpointDir()
     path = os.path.join(folder, f"table-{uuid.uuid4().hex}")

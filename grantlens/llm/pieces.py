@@ -80,21 +80,31 @@ class Pieces(dict):
         found = self.ids.get(piece)
         return [found] if found is not None else [self.library.piece_to_id(f"<0x{b:02X}>") for b in piece.encode()]
 
-    def paths(self, text: str, before: str, start: int, end: int) -> dict[tuple[int, int], list[int]]:
-        """Ids of the pieces that start in ``[start, end)`` after the piece ``before``, by last piece."""
-        last: dict[int, tuple[str, list[int]]] = {start: (before, [])}
+    def paths(self, text: str, before: str, start: int, end: int, with_ids: bool) -> dict[tuple[int, int], list[int]]:
+        """Ids of the pieces that start in ``[start, end)`` after the piece ``before``, by last piece.
+
+        A path is its last piece and the path before it, so that a step never copies a path.
+        """
+        last: dict[int, tuple[str, tuple | None]] = {start: (before, None)}
         out = {}
         for at in range(start, end):
             if at in last:
-                previous, ids = last.pop(at)
+                previous, path = last.pop(at)
                 for piece in self.starting(text, at):
                     if not previous or self.split(previous + piece) == [previous, piece]:
-                        stop, longer = at + len(piece), ids + self.id_list(piece)
+                        stop, longer = at + len(piece), (piece, path)
                         if stop >= end:
                             out[at - end, len(piece)] = longer
                         else:
                             last[stop] = (piece, longer)
-        return out
+        return {state: self._along(path) if with_ids else [] for state, path in out.items()}
+
+    def _along(self, path: tuple | None) -> list[int]:
+        pieces = []
+        while path:
+            piece, path = path
+            pieces.append(piece)
+        return [i for piece in reversed(pieces) for i in self.id_list(piece)]
 
     def through(self, chunk: str, first: int, end: int, entry: tuple[int, int], with_ids: bool) -> dict[tuple[int, int], list[int]]:
         """Possible last pieces of a chunk, entered by a given piece, with the ids that start in it.
@@ -108,13 +118,13 @@ class Pieces(dict):
         if start >= end:
             return {(entry[0] + first - end, entry[1]): []}     # one piece spans the whole chunk
         if not words:
-            return self.paths(chunk, before, start, end)
-        head = [ids for (at, length), ids in self.paths(chunk, before, start, words[0]).items() if at + length == 0] \
+            return self.paths(chunk, before, start, end, with_ids)
+        head = [ids for (at, length), ids in self.paths(chunk, before, start, words[0], with_ids).items() if at + length == 0] \
             if start < words[0] else [[]]
         if not head:
             return {}
         middle = self._ids(chunk[words[0]:words[-1]]).tolist() if with_ids else []
-        return {last: head[0] + middle + ids for last, ids in self.paths(chunk, "", words[-1], end).items()}
+        return {last: head[0] + middle + ids for last, ids in self.paths(chunk, "", words[-1], end, with_ids).items()}
 
     def entries(self, chunk: str, first: int) -> list[tuple[int, int]]:
         """The pieces that may touch or cross the beginning of a chunk from the left."""

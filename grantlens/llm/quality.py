@@ -39,7 +39,7 @@ class _WordFeatures(dict):
     def __missing__(self, word: str) -> tuple[int, int]:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        shape = word[:40]
+        shape = word
         for pattern, sign in _SHAPES:
             shape = pattern.sub(sign, shape)
         self[word] = found = (_hashed(word.lower()), _hashed("shape " + shape))
@@ -102,10 +102,12 @@ def fit_quality(texts: DataFrame, ratings: DataFrame, text: str = "text", key: s
     """Learn from ``ratings`` (``key`` and an integer ``grade``, higher is better).
 
     About ``texts_per_grade`` texts of each grade are read at most; that bound also allows
-    broadcasting their ids.  At least two grades must occur.
+    broadcasting their ids.  Grades weigh equally in the fit, however rare they are, so the
+    model's probabilities are those among texts of which each grade has the same share.
+    With a single grade every text gets it; without any rating all results are null.
     """
     chosen = bounded_sample(ratings.where(F.col(grade).isNotNull() & F.col(key).isNotNull()), grade, key, texts_per_grade)
-    chosen = chosen.select(F.col(key).alias("_key"), F.col(grade).cast("int").alias("grade"))
+    chosen = chosen.select(F.col(key).alias("key"), F.col(grade).cast("int").alias("grade"))
 
     @pandas_udf("numbers binary, shares binary")
     def features(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -119,11 +121,11 @@ def fit_quality(texts: DataFrame, ratings: DataFrame, text: str = "text", key: s
                             np.bincount(place, shares, minlength=len(numbers)).astype(np.float32).tobytes()))
             yield pd.DataFrame(out, columns=["numbers", "shares"])
 
-    sample = (texts.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-              .select("grade", features(F.col(text)).alias("f")).select("grade", "f.numbers", "f.shares").toPandas())
+    sample = (texts.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+              .select("grade", features("text").alias("f")).select("grade", "f.numbers", "f.shares").toPandas())
     grades, place = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        raise ValueError("ratings of at least two grades are needed")
+        return QualityModel(np.zeros(FEATURES), np.empty(0), grades.astype(np.float64) if len(grades) else np.array([np.nan]))
     rows = np.repeat(np.arange(len(sample), dtype=np.int32), [len(n) // 4 for n in sample["numbers"]])
     weights, cuts = _fit(rows, np.frombuffer(b"".join(sample["numbers"]), dtype=np.int32),
                          np.frombuffer(b"".join(sample["shares"]), dtype=np.float32), place, len(grades), steps, penalty)
@@ -144,9 +146,9 @@ def grade_texts(texts: DataFrame, model: QualityModel, text: str = "text", selec
     def judge(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words, m = _WordFeatures(), shared.value
         for part in parts:
-            tails = np.array([m.tails(t, words) for t in part]).reshape(-1, len(m.cuts))
+            tails = np.array([m.tails(t, words) for t in part]).reshape(len(part), len(m.cuts))
             yield pd.DataFrame({"expected": m.grades[0] + tails @ np.diff(m.grades),
-                                "tail": tails[:, at] if at >= 0 else 1.0})
+                                "tail": tails[:, at] if at >= 0 else np.where(np.isnan(m.grades[0]), np.nan, np.ones(len(part)))})
 
     kept = [c for c in texts.columns if c not in ("expected_grade", "tail_probability")]
     return (texts.withColumn("_judged", judge(F.col(text)))
