@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlens.operators import audits, breakdowns, history, integrity, report, roles, summary, synth
+from grantlens.operators import (
+    audits, breakdowns, history, holders, identity, integrity, report, roles, summary, synth)
 from grantlens.plans import bundles, cleanup, consolidation, ingest, review, synthesize, upsert
 from grantlens.plans.publish import default_target, publish
 from grantlens.sources import sql, tables, writers
@@ -369,3 +370,13 @@ def stream_dormancy_alerts(spark: SparkSession, location: str) -> DataFrame:
 
 def cover_access_with_roles(spark: SparkSession, location: str) -> DataFrame:
     return bundles.cover_access_with_roles(spark, location)
+
+
+def same_person_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return identity.same_person_accounts(_t(spark, location))
+
+
+def holder_count_cube(spark: SparkSession, location: str) -> DataFrame:
+    """Write the summary of access profiles, and return the counts derived from it."""
+    profiles = publish(spark, holders.access_profiles(_t(spark, location)), default_target(spark, location, "access_profiles"))
+    return holders.holder_count_cube(profiles)
