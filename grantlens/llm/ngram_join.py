@@ -13,18 +13,22 @@ documents quote does not make candidates of them.
 
 Sets found under a common segment are gathered around one leader, the smallest of them, and
 each gathering is verified exactly, in blocks of bounded size, by counting common shingles.
-Only enough links to connect each gathering leave a task, never all pairs.
+A large gathering is first compared with one of its blocks.  Whatever that block connects is one
+component, and only the rest still has to be compared, so a large family of near copies takes
+time in proportion to its size.  Only enough links to connect each gathering leave a task, never
+all pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from grantlens.llm.common import written
@@ -35,7 +39,7 @@ SIMILARITY = 75                  # per cent
 BLOCK_SETS = 2048                # sets of a gathering that one task compares with as many others
 BROADCAST_ROWS = 1_000_000       # 16 bytes each
 MEMO_WORDS = 250_000
-MISS = math.log(1e-12)           # chance that a set has too few segments, before it is dealt anew
+UNLUCKY = 1e-12                  # chance that a set fills too few segments and is dealt anew
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _COLUMNS = 4096                  # shingles counted at once
@@ -75,8 +79,8 @@ def set_name(shingles: np.ndarray) -> int:
 class Partition:
     """How sets of each size band are cut into segments for a similarity in per cent."""
 
-    def __init__(self, similarity: int, seed: int = 0):
-        self.similarity, self.seed = similarity, np.uint64(seed)
+    def __init__(self, similarity: int, seed: int = 0, unlucky: float = UNLUCKY):
+        self.similarity, self.seed, self.unlucky = similarity, np.uint64(seed), math.log(unlucky)
         edges = [1, max(2, self._largest_without_difference() + 1)]
         while edges[-1] < 1 << 40:
             edges.append(max(edges[-1] + 1, edges[-1] * 100 * 100 // similarity ** 2))
@@ -97,15 +101,16 @@ class Partition:
         largest = int(self.edges[band + 1]) - 1
         k = max(self.difference(largest), 1)
         m = k + 1
-        while (math.lgamma(m + 1) - math.lgamma(k + 1) - math.lgamma(m - k + 1) + largest * math.log(k / m)) > MISS:
+        while (math.lgamma(m + 1) - math.lgamma(k + 1) - math.lgamma(m - k + 1) + largest * math.log(k / m)) > self.unlucky:
             m += 1 + m // 50
         self._known[band] = m
         return m
 
-    def signatures(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int | None]]:
+    def signatures(self, shingles: np.ndarray) -> Iterator[tuple[int, np.ndarray, int | None]]:
         """Index keys for each band where a similar set of the same or a larger size may be.
 
-        The first, the set's own band, comes with the number of keys it can spare.
+        The first, the set's own band, comes with the number of keys it can spare; below zero,
+        the set fills too few segments to be sure of finding every similar one.
         """
         n = len(shingles)
         own = int(np.searchsorted(self.edges, n, "right")) - 1
@@ -118,33 +123,69 @@ class Partition:
             values ^= values >> np.uint64(29)
             if self.difference(n) <= 1 and self.difference(int(self.edges[band + 1]) - 1) <= 1:
                 whole = values.sum()
-                yield np.concatenate([[whole], whole - values]) * _MIX, 0 if band == own else None
+                yield band, np.concatenate([[whole], whole - values]) * _MIX, 0 if band == own else None
                 continue
             values = np.sort(values)
             segment = ((values >> np.uint64(32)) * np.uint64(self.segments(band))) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
             keys = (np.add.reduceat(values * _MIX ^ values >> np.uint64(31), starts) + segment[starts]) * _MIX
-            yield keys, len(starts) - self.difference(n) - 1 if band == own else None
+            yield band, keys, len(starts) - self.difference(n) - 1 if band == own else None
 
 
-def _describe(rows: DataFrame, partition: Partition) -> DataFrame:
-    """Per row its number of shingles, its set's name and the keys that the set can spare."""
-    @pandas_udf("n_shingles long, name long, spare int")
+class Deals:
+    """Partitions with different hashes: each set counts on the first that spreads it enough.
+
+    Nearly all do with the first one.  For the others, the sets of their size bands are indexed
+    once more, under the next one.
+    """
+
+    def __init__(self, similarity: int, unlucky: float = UNLUCKY):
+        self.similarity, self.unlucky = similarity, unlucky
+        self._partitions: list[Partition] = []
+
+    def __getitem__(self, deal: int) -> Partition:
+        while len(self._partitions) <= deal:
+            self._partitions.append(Partition(self.similarity, len(self._partitions), self.unlucky))
+        return self._partitions[deal]
+
+    def place(self, shingles: np.ndarray) -> tuple[int, int, int]:
+        """The set's deal, its own band, and the number of keys that it can spare there."""
+        for deal in count():
+            band, _, spare = next(self[deal].signatures(shingles), (0, None, 0))
+            if spare is None or spare >= 0:
+                return deal, band, spare or 0
+
+
+def _describe(rows: DataFrame, deals: Deals) -> DataFrame:
+    """Per row its number of shingles, its set's name and the set's place in the index."""
+    columns = ["n_shingles", "name", "deal", "band", "spare"]
+
+    @pandas_udf("n_shingles long, name long, deal int, band int, spare int")
     def describe(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for part in parts:
-            out = []
-            for text in part:
-                shingles = shingle_set(text, hashes)
-                spare = next((s for _, s in partition.signatures(shingles) if s is not None), 0) if len(shingles) else 0
-                out.append((len(shingles), set_name(shingles), spare))
-            yield pd.DataFrame(out, columns=["n_shingles", "name", "spare"])
+            sets = (shingle_set(text, hashes) for text in part)
+            yield pd.DataFrame([(len(s), set_name(s), *(deals.place(s) if len(s) else (0, 0, 0))) for s in sets], columns=columns)
 
     return written(rows.select("key", describe("text").alias("d")).select("key", "d.*"))
 
 
-def _index(rows: DataFrame, partition: Partition) -> DataFrame:
-    """``signature`` and ``entry``: twice the set's name, plus 1 in the set's own band."""
+def _index(rows: DataFrame, deals: Deals, again: dict[int, set[int]]) -> DataFrame:
+    """``signature`` and ``entry``: twice the set's name, plus 1 where the set counts on the key.
+
+    ``again`` names the size bands to be indexed under each further deal.
+    """
+    def keys_of(shingles: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+        lucky = True
+        for band, keys, spare in deals[0].signatures(shingles):
+            lucky = lucky and (spare is None or spare >= 0)
+            yield keys, spare is not None and lucky
+        own = 0 if lucky or not again else deals.place(shingles)[0]
+        for deal, bands in again.items():
+            for band, keys, spare in deals[deal].signatures(shingles):
+                if band in bands:
+                    yield keys, spare is not None and deal == own
+
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, seen = WordHashes(), set()
         for batch in batches:
@@ -157,9 +198,9 @@ def _index(rows: DataFrame, partition: Partition) -> DataFrame:
                 if len(seen) >= MEMO_WORDS:
                     seen.clear()
                 seen.add(name)
-                for found, spare in partition.signatures(shingles):
+                for found, own in keys_of(shingles):
                     keys.append(found)
-                    entries.append(np.full(len(found), _entry(name, spare is not None)))
+                    entries.append(np.full(len(found), _entry(name, own)))
             yield pd.DataFrame({"signature": np.concatenate(keys).view(np.int64), "entry": np.concatenate(entries)})
 
     return rows.select("text").mapInPandas(index, "signature long, entry long")
@@ -184,8 +225,8 @@ def _gatherings(index: DataFrame, spare: DataFrame) -> DataFrame:
     return written(shared.join(searched, "signature", "left_semi").select("leader", "name").distinct())
 
 
-def _linked(sets: list[np.ndarray], similarity: int) -> np.ndarray:
-    """For each set the first one of those it is connected with by similar pairs."""
+def _similar(sets: list[np.ndarray], similarity: int) -> np.ndarray:
+    """Which sets are similar to which, as a square table."""
     sizes = np.array([len(s) for s in sets])
     shingles, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -199,9 +240,13 @@ def _linked(sets: list[np.ndarray], similarity: int) -> np.ndarray:
         part = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
         part[rows[a:b], columns[a:b] - start] = 1
         both += part @ part.T
-    similar = 100 * both >= similarity * (sizes[:, None] + sizes[None, :] - both)
-    first = np.full(len(sets), -1)
-    for i in range(len(sets)):
+    return 100 * both >= similarity * (sizes[:, None] + sizes[None, :] - both)
+
+
+def _connected(similar: np.ndarray) -> np.ndarray:
+    """For each set the first one of those it is connected with by similar pairs."""
+    first = np.full(len(similar), -1)
+    for i in range(len(similar)):
         if first[i] < 0:
             reached = similar[i] & (first < 0)
             reached[i] = True
@@ -214,29 +259,68 @@ def _linked(sets: list[np.ndarray], similarity: int) -> np.ndarray:
     return first
 
 
-def _links(gatherings: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links ``a`` and ``b`` that connect the similar sets of each gathering.
+def _compare(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Compare the sets placed under the same ``leader``, ``low`` and ``high``.
 
-    A gathering of more than ``BLOCK_SETS`` sets is compared block by block, each pair of
-    blocks in a task of its own.
+    ``a`` and ``b`` are linked.  Where some sets of a group are pivots, every other set ``a`` has
+    a row that says whether it is ``settled``: connected with most of the pivots.
     """
-    sizes = gatherings.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("int")
-    block = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
-    placed = (gatherings.join(sizes, "leader").withColumn("blocks", blocks).withColumn("block", block)
-              .select("leader", "name", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .select("leader", "name", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    keys = ["leader", "low", "high"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(batches, ["leader", "low", "high"]):
-            names = group["name"].to_numpy()
-            first = _linked([np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]], similarity)
-            linked = first != np.arange(len(first))
-            yield pd.DataFrame({"a": names[linked], "b": names[first[linked]]})
+        for group in _groups(batches, keys):
+            group = group.sort_values("name")
+            names, pivots = group["name"].to_numpy(), np.flatnonzero(group["pivot"])
+            similar = _similar([np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]], similarity)
+            first = _connected(similar)
+            out = pd.DataFrame({"leader": group["leader"].to_numpy(), "a": names, "b": names[first], "settled": None})
+            if len(pivots):
+                # the same choice in every group of the leader, since all hold the same pivots
+                main = np.bincount(_connected(similar[np.ix_(pivots, pivots)])).argmax()
+                out["settled"] = np.where(group["pivot"], None, first == first[pivots[main]])
+            yield out[(out["a"] != out["b"]) | out["settled"].notna()]
+
+    return written(placed.join(sets, "name").repartition(*keys).sortWithinPartitions(*keys)
+                   .mapInPandas(compare, "leader long, a long, b long, settled boolean"))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("name"), F.col(blocks)).cast("int")
 
-    keys = ["leader", "low", "high"]
-    return (placed.join(sets, "name").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(compare, "a long, b long").distinct())
+
+def _first_round(gatherings: DataFrame, sizes: DataFrame, block_sets: int) -> DataFrame:
+    """Every gathering as one group, or each of its blocks together with block 0, the pivots."""
+    placed = (gatherings.join(sizes, "leader")
+              .withColumn("blocks", F.ceil(F.col("n") / block_sets).cast("int")).withColumn("block", _block("blocks")))
+    meets = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    return placed.select("leader", "name", F.lit(0).alias("low"), F.explode(meets).alias("high"),
+                         F.expr("blocks > 1 and block = 0").alias("pivot"))
+
+
+def _second_round(compared: DataFrame, block_sets: int) -> DataFrame:
+    """Blocks of sets that the pivots did not settle, each with every other block.
+
+    Two settled sets are in one component already and are not compared.
+    """
+    members = compared.where("settled is not null").select("leader", F.col("a").alias("name"), "settled")
+    blocks = lambda settled: F.ceil(F.count_if(F.col("settled") == settled) / block_sets).cast("int")
+    counts = written(members.groupBy("leader").agg(blocks(False).alias("open"), blocks(True).alias("done")).where("open > 0"))
+    placed = members.join(counts, "leader").withColumn(
+        "block", F.when(F.col("settled"), F.col("open") + _block("done")).otherwise(_block("open")))
+    last = F.when(F.col("settled"), F.col("open")).otherwise(F.col("open") + F.col("done")) - 1
+    return (placed.select("leader", "name", "block", F.explode(F.sequence(F.lit(0), last)).alias("other"))
+            .select("leader", "name", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    F.lit(False).alias("pivot")))
+
+
+def _links(gatherings: DataFrame, sets: DataFrame, similarity: int, block_sets: int) -> DataFrame:
+    """Links ``a`` and ``b`` that connect the similar sets of each gathering."""
+    # stored before the join, so that Spark can split it at a large gathering
+    sizes = written(gatherings.groupBy("leader").agg(F.count(F.lit(1)).alias("n")))
+    compared = _compare(_first_round(gatherings, sizes, block_sets), sets, similarity)
+    if not sizes.where(F.col("n") > block_sets).isEmpty():
+        compared = compared.unionByName(_compare(_second_round(compared, block_sets), sets, similarity))
+    return compared.where("a <> b").select("a", "b").distinct()
 
 
 def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -273,27 +357,30 @@ def _sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInPandas(read, "name long, shingles binary").dropDuplicates(["name"]))
 
 
-def similar_documents(rows: DataFrame, text: str = "text", key: str = "doc_id", similarity: int = SIMILARITY) -> DataFrame:
+def similar_documents(rows: DataFrame, text: str = "text", key: str = "doc_id", similarity: int = SIMILARITY,
+                      block_sets: int = BLOCK_SETS, unlucky: float = UNLUCKY) -> DataFrame:
     """One row per input row: ``key``, ``n_shingles`` and ``component_id``.
 
     The component is the smallest key reachable over pairs whose shingle sets have a Jaccard
     similarity of at least ``similarity`` per cent; copies of a set are linked.  A null,
     empty or blank text has no shingles and is linked with nothing.  A row with a null key
     has a null component.  Keys are whole numbers; rows that share one count as one document.
+
+    ``block_sets`` bounds the sets that one task compares with as many others.  ``unlucky`` is the
+    chance that a set has to be indexed again; a larger one gives fewer index keys.  Neither
+    changes the result.
     """
     rows = rows.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    seed = 0
-    while True:
-        partition = Partition(similarity, seed)
-        described = _describe(rows, partition)
-        if described.where("spare < 0").isEmpty():
-            break
-        seed += 1   # a set fills too few segments: cut the universe anew
+    deals = Deals(similarity, unlucky)
+    described = _describe(rows, deals)
+    again: dict[int, set[int]] = {}
+    for deal, band in described.where("deal > 0").select("deal", "band").distinct().collect():   # a few numbers
+        again.setdefault(deal, set()).add(band)
     named = described.where("n_shingles > 0 and key is not null")
     first = written(named.groupBy("name").agg(F.min("key").alias("key"), F.first("spare").alias("spare")))
-    gatherings = _gatherings(_index(rows.where("key is not null"), partition), first.select("name", "spare"))
+    gatherings = _gatherings(_index(rows.where("key is not null"), deals, again), first.select("name", "spare"))
     wanted = written(gatherings.select("name").distinct().join(first.select("name", "key"), "name"))
-    links = written(_links(gatherings, _sets(rows, wanted), similarity))
+    links = written(_links(gatherings, _sets(rows, wanted), similarity, block_sets))
     to_key = lambda side: wanted.select(F.col("name").alias(side), F.col("key").alias(f"{side}_key"))
     edges = links.join(to_key("a"), "a").join(to_key("b"), "b").select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
     found = connected_components(edges)

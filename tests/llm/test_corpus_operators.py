@@ -44,14 +44,15 @@ def sentences(seed, n, length=40):
     return [" ".join(draw.choice(WORDS) + str(draw.randrange(40)) for _ in range(length)) for _ in range(n)]
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"block_sets": 2, "unlucky": 0.9}])
+def test_similar_documents_match_brute_force(spark, options):
     texts = []
     for i, text in enumerate(sentences(1, 12)):   # copies edited at more and more places
         words = text.split()
         for edits in range(0, 6):
             texts.append(" ".join("new%d" % i if k % 13 == 5 and k // 13 < edits else w for k, w in enumerate(words)))
     texts += ["short text", "SHORT  text", "a b c d e f", "a b c d e f g", "a b c d e f g h i"] + ODD_TEXTS
-    got = {r[0]: (r[1], r[2]) for r in similar_documents(frame(spark, texts)).collect()}
+    got = {r[0]: (r[1], r[2]) for r in similar_documents(frame(spark, texts), **options).collect()}
 
     def shingles(text):
         words = (text or "").lower().split()
