@@ -39,6 +39,8 @@ SIMILARITY = 75                  # per cent
 BLOCK_SETS = 2048                # sets of a gathering that one task compares with as many others
 BROADCAST_ROWS = 1_000_000       # 16 bytes each
 MEMO_WORDS = 250_000
+SAMPLE_ROWS = 4000               # rows that show which signatures are common
+COMMON_PARTS = 256               # tasks that share the holders of a common signature
 UNLUCKY = 1e-12                  # chance that a set fills too few segments and is dealt anew
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -210,18 +212,40 @@ def _entry(name: int, own: bool) -> np.int64:
     return np.array([(name << 1 | own) & 0xFFFFFFFFFFFFFFFF], dtype=np.uint64).view(np.int64)[0]
 
 
-def _gatherings(index: DataFrame, spare: DataFrame) -> DataFrame:
-    """``leader`` and ``name`` for every set that may be similar to another one around a leader."""
-    same = Window.partitionBy("signature")
-    name = F.shiftrightunsigned("entry", 1)
-    shared = written(index.withColumn("name", name)
-                     .withColumn("leader", F.min("name").over(same)).withColumn("_last", F.max("name").over(same))
+def _common_signatures(rows: DataFrame, deals: Deals, number: int) -> DataFrame:
+    """Signatures that about one set in a hundred has, judged by some thousand rows.
+
+    They only decide how the index is dealt out to tasks, never what is found.  There are at
+    most a hundred times as many as a set has keys.
+    """
+    share = F.pmod(F.xxhash64(F.lit("common"), "key"), F.lit(1 << 40)) < F.lit(int((1 << 40) * min(1, SAMPLE_ROWS / max(number, 1))))
+    return (_index(rows.where(share), deals, {}).groupBy("signature").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= SAMPLE_ROWS // 100).select("signature", F.lit(True).alias("common")))
+
+
+def _gatherings(index: DataFrame, common: DataFrame, spare: DataFrame) -> DataFrame:
+    """``leader`` and ``name`` for every set that may be similar to another one around a leader.
+
+    The holders of a common signature are spread over many tasks; their leader is the least of
+    those that the tasks find.
+    """
+    common = written(common)
+    same = Window.partitionBy("signature", "part")
+    held = (index.join(F.broadcast(common), "signature", "left").withColumn("name", F.shiftrightunsigned("entry", 1))
+            .withColumn("part", F.when(F.col("common"), F.pmod(F.xxhash64("name"), F.lit(COMMON_PARTS))).otherwise(0)))
+    shared = written(held.withColumn("leader", F.min("name").over(same)).withColumn("_last", F.max("name").over(same))
                      .withColumn("holders", F.count(F.lit(1)).over(same))
-                     .where("leader < _last")
-                     .select("signature", "leader", "name", "holders", (F.col("entry") % 2 != 0).alias("own")).distinct())
+                     .where("leader < _last or common")
+                     .select("signature", "leader", "name", "holders", (F.col("entry") % 2 != 0).alias("own"), "common").distinct())
+    whole = written(shared.where("common").groupBy("signature")
+                    .agg(F.min("leader").alias("_leader"), F.count(F.lit(1)).alias("_holders")))
+    shared = (shared.join(F.broadcast(whole), "signature", "left")
+              .select("signature", F.coalesce("_leader", "leader").alias("leader"), "name",
+                      F.coalesce("_holders", "holders").alias("holders"), "own"))
     dearest = Window.partitionBy("name").orderBy(F.desc("holders"), "signature")
-    searched = (shared.where("own").withColumn("_place", F.row_number().over(dearest))
-                .join(spare, "name").where("_place > spare").select("signature").distinct())
+    # stored before the join, so that Spark can split it at a common signature
+    searched = written(shared.where("own").withColumn("_place", F.row_number().over(dearest))
+                       .join(spare, "name").where("_place > spare").select("signature").distinct())
     return written(shared.join(searched, "signature", "left_semi").select("leader", "name").distinct())
 
 
@@ -378,7 +402,9 @@ def similar_documents(rows: DataFrame, text: str = "text", key: str = "doc_id",
         again.setdefault(deal, set()).add(band)
     named = described.where("n_shingles > 0 and key is not null")
     first = written(named.groupBy("name").agg(F.min("key").alias("key"), F.first("spare").alias("spare")))
-    gatherings = _gatherings(_index(rows.where("key is not null"), deals, again), first.select("name", "spare"))
+    known = rows.where("key is not null")
+    gatherings = _gatherings(_index(known, deals, again), _common_signatures(known, deals, described.count()),
+                             first.select("name", "spare"))
     wanted = written(gatherings.select("name").distinct().join(first.select("name", "key"), "name"))
     links = written(_links(gatherings, _sets(rows, wanted), similarity, block_sets))
     to_key = lambda side: wanted.select(F.col("name").alias(side), F.col("key").alias(f"{side}_key"))

@@ -53,3 +53,15 @@ def test_unlucky_sets_still_find_their_partners(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in similar_documents(rows, unlucky=0.9).collect()}
     assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
+def test_common_signatures_change_only_how_work_is_dealt(spark):
+    """Holders of a common signature, dealt to many tasks, still share one leader."""
+    rows = [(7, 2 * n + 1) for n in range(1, 400)] + [(8, 2 * 500 + 1), (8, 2 * 501), (9, 2 * 600 + 1)]
+    index = spark.createDataFrame(rows, "signature long, entry long").repartition(5)
+    spare = spark.createDataFrame([(n, 0) for n in range(1, 700)], "name long, spare int")
+    nothing = spark.createDataFrame([], "signature long, common boolean")
+    one = spark.createDataFrame([(7, True)], "signature long, common boolean")
+    expected = {(1, n) for n in range(1, 400)} | {(500, 500), (500, 501)}
+    for common in (nothing, one):
+        assert {tuple(r) for r in ngram_join._gatherings(index, common, spare).collect()} == expected
