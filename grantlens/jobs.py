@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.operators import (
     audits, breakdowns, history, holders, identity, integrity, report, roles, summary, synth)
-from grantlens.plans import bundles, cleanup, consolidation, ingest, review, synthesize, upsert
+from grantlens.plans import bundles, cleanup, consolidation, dependencies, ingest, review, synthesize, upsert
 from grantlens.plans.publish import default_target, publish
 from grantlens.sources import sql, tables, writers
 from grantlens.sources.tables import load_tables
@@ -372,6 +372,10 @@ def cover_access_with_roles(spark: SparkSession, location: str) -> DataFrame:
     return bundles.cover_access_with_roles(spark, location)
 
 
+def discover_keys_and_dependencies(spark: SparkSession, location: str) -> DataFrame:
+    return dependencies.discover_keys_and_dependencies(spark, location)
+
+
 def same_person_accounts(spark: SparkSession, location: str) -> DataFrame:
     return identity.same_person_accounts(_t(spark, location))
 
