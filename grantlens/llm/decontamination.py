@@ -73,13 +73,15 @@ def _judged(documents: DataFrame, carried: list[str], benchmark: DataFrame, text
     found = reduce(DataFrame.unionByName, [
         _matches(rows, windows.where(F.pmod("hash", F.lit(blocks)) == block), lengths) for block in range(blocks)])
     once = F.col("_at") == 0
+    # Only these columns are gathered: with its words, a task's documents would take several times their size.
+    found = found.select("_id", "_at", "_n", "items", F.when(once, F.col("_row")).alias("_row"),
+                         F.when(once, F.size("_words")).alias("n_words"))
     hit = F.array_sort(F.array_distinct(F.flatten(F.transform(
         "places", lambda p: F.sequence(p["_at"] - 1, p["_at"] + p["_n"] - 2)))))
     begins = F.filter("hit", lambda x, i: (i == 0) | (F.get("hit", i - 1) < x - 1))
     ends = F.filter("hit", lambda x, i: (i == F.size("hit") - 1) | (F.get("hit", i + 1) > x + 1))
     return (found.groupBy("_id").agg(
-                F.first(F.when(once, F.col("_row")), ignorenulls=True).alias("_row"),
-                F.max(F.when(once, F.size("_words"))).alias("n_words"),
+                F.first("_row", ignorenulls=True).alias("_row"), F.max("n_words").alias("n_words"),
                 F.collect_set(F.when(~once, F.struct("_at", "_n"))).alias("places"),
                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
             .withColumn("hit", hit)

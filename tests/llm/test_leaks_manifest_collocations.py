@@ -154,3 +154,13 @@ def test_collocations_match_brute_force(spark, monkeypatch, settings):
     got = collocations.mine_collocations(rows, least_count=4, top=60)
     assert {tuple(r) for r in got.collect()} == collocations_by_hand([(r.lang, r.text) for r in rows.collect()], 4, 60)
     assert collocations.mine_collocations(rows.limit(0)).count() == 0
+
+
+def test_gathering_leaks_leaves_the_words_behind(spark):
+    """Only places and counts are gathered by document, or a task would hold all words of its documents."""
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f")], "doc_id long, text string")
+    items = spark.createDataFrame([("x", "b c")], "item_id string, text string")
+    found = find_leaks(docs, items)
+    assert [(r.doc_id, r.n_hit) for r in found.orderBy("doc_id").collect()] == [(1, 2), (2, 0)]
+    gathered = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert gathered and not any(re.search(r"\b_words", line) for line in gathered)
