@@ -92,3 +92,9 @@ def test_cube_without_access_has_a_grand_total(spark, scratch):
     path = os.path.join(scratch, "no-profiles")
     access_profiles(_tables(spark, [], [])).write.parquet(path)
     assert [tuple(r) for r in holder_count_cube(spark.read.parquet(path)).collect()] == [([], None, None, None, None, 0, 0)]
+
+
+def test_pairing_broadcasts_no_people(spark, sf_small):
+    """Files are small for what they hold: what fits by their size may be too much for one process."""
+    plan = same_person_accounts(load_tables(spark, sf_small))._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
