@@ -6,8 +6,8 @@ when the share of active employees of *d* holding *e* reaches the threshold
 hold every name of the role.  This is a per-item frequency cut, not itemset mining.
 
 Plan shape: active holdings are reduced to distinct (employee, department, name)
-triples, shuffled on all three columns so one hot department or name never lands
-in a single task.  Coverage is a count per (department, name).  The qualifying
+triples.  The assignments are dealt out by employee, a bounded number to each task, so one
+hot department or name never lands in a single task.  Coverage is a count per (department, name).  The qualifying
 names are a derived set of at most (departments of active staff) x (names in the
 catalog) rows; when that product is proven below ``ROLE_NAMES_BROADCAST_MAX_ROWS`` the
 set is broadcast to the triples, so they are not shuffled a second time; beyond it
@@ -46,11 +46,12 @@ def _active_roster(t: AccessTables) -> DataFrame:
     return t.employees.where(F.col("status") == F.lit(ACTIVE)).select("employee_id", "department")
 
 
-def active_holdings(t: AccessTables) -> DataFrame:
+def active_holdings(t: AccessTables, assignments: DataFrame | None = None) -> DataFrame:
     """Assignments of active employees with the entitlement name; applications are
     not joined, so an entitlement with an unknown application still counts."""
+    aa = t.access_assignments if assignments is None else assignments
     ents = t.entitlement_dim().select("entitlement_id", "entitlement_name")
-    return (t.access_assignments.select("employee_id", "entitlement_id")
+    return (aa.select("employee_id", "entitlement_id")
             .join(ents, "entitlement_id", "inner")
             .join(_active_roster(t), "employee_id", "inner")
             .select("employee_id", "department", "entitlement_id", "entitlement_name"))
@@ -59,7 +60,7 @@ def active_holdings(t: AccessTables) -> DataFrame:
 def held_names(t: AccessTables) -> DataFrame:
     """Distinct (employee_id, department, entitlement_name) of active holders with a
     known department and name: repeats and two ids of one name collapse."""
-    return (active_holdings(t)
+    return (active_holdings(t, t.assignments_by_employee())
             .where(F.col("department").isNotNull() & F.col("entitlement_name").isNotNull())
             .select("employee_id", "department", "entitlement_name")
             .distinct())
