@@ -120,7 +120,7 @@ def employee_access_profile(t: AccessTables, as_of: DateLike = AS_OF,
 def mover_access_by_department_pair(t: AccessTables,
                                     exempt_departments: Iterable[str] = EXEMPT_DEPARTMENTS) -> DataFrame:
     """Mover privilege-creep rows and distinct movers per (current, owning) department."""
-    rows = mover_access_rows(t, exempt_departments)
+    rows = mover_access_rows(t, exempt_departments, t.assignments_by_employee())
     per_mover = rows.groupBy("current_department", "app_owner_department", "employee_id").agg(
         F.count(F.lit(1)).alias("n"))
     return per_mover.groupBy("current_department", "app_owner_department").agg(
