@@ -241,7 +241,7 @@ def mark_role_grants(t: AccessTables, threshold: float = ROLE_THRESHOLD) -> Data
                .groupBy("employee_id", "department").agg(F.count(F.lit(1)).alias("held"))
                .join(_role_names(t, role_sizes), "department")
                .where("held = role_size").select("employee_id", F.lit(True).alias("member")))
-    return (active_holdings(t).distinct()
+    return (active_holdings(t, t.assignments_by_employee()).distinct()
             .join(_role_names(t, role_names), ["department", "entitlement_name"], "left")
             .join(members, "employee_id", "left")
             .select("employee_id", "department", "entitlement_id", "entitlement_name",

@@ -6,11 +6,11 @@ import pytest
 
 from grantlens import model
 from grantlens.operators.breakdowns import mover_access_by_department_pair
-from grantlens.operators.roles import held_names, role_threshold_sweep
+from grantlens.operators.roles import held_names, mark_role_grants, role_threshold_sweep
 from grantlens.sources.tables import load_tables
 
 
-@pytest.mark.parametrize("job", [held_names, role_threshold_sweep, mover_access_by_department_pair])
+@pytest.mark.parametrize("job", [held_names, role_threshold_sweep, mark_role_grants, mover_access_by_department_pair])
 def test_more_assignments_get_more_tasks(spark, sf_small, monkeypatch, job):
     usual = job(load_tables(spark, sf_small))
     monkeypatch.setattr(model, "ASSIGNMENTS_PER_TASK", 100)
