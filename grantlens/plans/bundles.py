@@ -92,7 +92,7 @@ def _stored_patterns(spark: SparkSession, location: str, min_share: float, targe
     order of their numbers, the least number of holders and that of active employees.
     """
     t = load_tables(spark, location)
-    held = publish(spark, active_holdings(t).where("entitlement_name is not null")
+    held = publish(spark, active_holdings(t, t.assignments_by_employee()).where("entitlement_name is not null")
                    .select("employee_id", "department", "entitlement_name").distinct(), os.path.join(target, "held"))
     active = t.employees.where(F.col("status") == ACTIVE).count()
     least = next(n for n in range(max(1, int(min_share * active) - 1), active + 3) if n / max(active, 1) >= min_share)
