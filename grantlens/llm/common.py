@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from grantlens.config import free_finished_shuffles
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
@@ -35,7 +37,8 @@ def written(df: DataFrame) -> DataFrame:
     """``df`` as a table in the shared checkpoint folder, read back: it cuts the lineage.
 
     A lost executor then costs a re-read, and values that depend on how rows were dealt
-    out stay as they were written.  A local session without a checkpoint folder gets one; on a
+    out stay as they were written.  Nothing reads the shuffle files of the write again, so they
+    are deleted when it ends.  A local session without a checkpoint folder gets one; on a
     cluster the folder must be shared, so there it has to be set.
     """
     spark = df.sparkSession
@@ -47,5 +50,6 @@ def written(df: DataFrame) -> DataFrame:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         folder = context.getCheckpointDir()
     path = os.path.join(folder, f"table-{uuid.uuid4().hex}")
+    free_finished_shuffles(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
