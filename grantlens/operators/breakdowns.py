@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from grantlens.config import AS_OF, DORMANT_DAYS, EXEMPT_DEPARTMENTS
 from grantlens.functions.dates import DateLike, parse_date
 from grantlens.model import ACTIVE, LEAVER, MOVER, AccessTables
-from grantlens.operators.audits import assignment_is_dormant, mover_access_rows, mover_condition
+from grantlens.operators.audits import assignment_is_dormant, join_holder_and_catalog, mover_access_rows, mover_condition
 from grantlens.operators.roles import active_holdings, department_headcount
 
 # Size of the HLL sketches used for estimates: 2^16 buckets, about 0.4% relative
@@ -183,8 +183,8 @@ def merge_consolidated(current: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def consolidated_assignments(t: AccessTables) -> DataFrame:
-    """:func:`consolidate` over the bundle's assignment table."""
-    return consolidate(t.access_assignments.select(
+    """:func:`consolidate` over the bundle's assignment table; the pairs of an employee stay together."""
+    return consolidate(t.assignments_by_employee().select(
         "employee_id", "entitlement_id", "granted_date", "last_used_date"))
 
 
@@ -196,7 +196,7 @@ def revocation_worklist(t: AccessTables, as_of: DateLike = AS_OF, dormant_days:
     pairs = consolidated_assignments(t) if consolidated is None else consolidated
     cat = t.catalog().select("entitlement_id", "entitlement_name", "app_name", "owner_department")
     emp = t.employees.select("employee_id", F.col("name").alias("employee_name"), "department", "status")
-    joined = pairs.join(cat, "entitlement_id", "inner").join(emp, "employee_id", "inner")
+    joined = join_holder_and_catalog(t, pairs, emp, cat)
     flagged = joined.select(
         "employee_id", "entitlement_id", "employee_name", "department", "app_name", "entitlement_name",
         "last_used_date",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from grantlens.config import ROLE_THRESHOLD
@@ -41,9 +42,14 @@ def access_cleanup(spark: SparkSession, location: str, target: str | None = None
     before = tables_from_raw(raw)
     _, flagged = store("worklist", revocation_worklist(before, **policy).select(*PAIR, *REASONS))()
     held = raw[ASSIGNMENTS]
-    written = dict(run_concurrently([
-        store("kept", held.join(flagged, PAIR, "left_anti").select(*held.columns)),
-        store("revoked", held.join(flagged, PAIR).select(*held.columns, *REASONS))]))
+    # Both outputs read the marked rows; keeping them on disk joins them once.
+    marked = held.join(flagged, PAIR, "left").select(*held.columns, *REASONS).persist(StorageLevel.DISK_ONLY)
+    try:
+        written = dict(run_concurrently([
+            store("kept", marked.where(F.col(REASONS[0]).isNull()).select(*held.columns)),
+            store("revoked", marked.where(F.col(REASONS[0]).isNotNull()))]))
+    finally:
+        marked.unpersist()
     after = before.with_assignments(type_table(written["kept"], ASSIGNMENTS), written["kept"])
     counts = risk_summary(before, **policy).select("position", "metric", F.col("value").alias("value_before"))
     return (counts.join(risk_summary(after, **policy).select("position", F.col("value").alias("value_after")),

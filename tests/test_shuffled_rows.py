@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from grantlens.operators.audits import dormant_access_rows, leaver_access_rows, mover_access_rows
+from grantlens.operators.breakdowns import revocation_worklist
 from grantlens.sources.tables import load_tables
 
 
-@pytest.mark.parametrize("audit", [leaver_access_rows, dormant_access_rows, mover_access_rows])
+@pytest.mark.parametrize("audit", [leaver_access_rows, dormant_access_rows, mover_access_rows, revocation_worklist])
 def test_catalog_texts_are_added_after_the_join_to_the_roster(spark, sf_small, audit):
     plan = audit(load_tables(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
     last_join = next(line for line in plan.splitlines() if "Join Inner" in line)
