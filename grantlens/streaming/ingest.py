@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grantlens.model import ASSIGNMENTS, TYPED_SCHEMAS
 from grantlens.plans.ingest import conflicting_rows, incomplete_rows, required_columns
+from grantlens.plans.publish import publish
 from grantlens.sources.tables import path_exists
 from grantlens.sources.writers import write_dataset
 from grantlens.streaming.jobs import typed
@@ -41,7 +43,7 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str,
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         # Replaying a batch after a stop rewrites the same change set: idempotent.
-        write_dataset(batch.distinct(), os.path.join(target, "_changes", f"batch_id={batch_id}"))
+        write_dataset(batch, os.path.join(target, "_changes", f"batch_id={batch_id}"))
 
     q_rows = (complete.writeStream.outputMode("append")
               .option("checkpointLocation", os.path.join(checkpoint, "rows"))
@@ -52,30 +54,34 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str,
     return [q_nulls.start(), q_rows.start()]
 
 
-def _seen(spark: SparkSession, target: str) -> DataFrame:
-    """Every distinct row seen so far."""
+def _arrived(spark: SparkSession, target: str) -> DataFrame:
+    """Every complete row so far, repeats included."""
     changes_dir = os.path.join(target, "_changes")
     if not path_exists(spark, changes_dir):
         return spark.createDataFrame([], TYPED_SCHEMAS[ASSIGNMENTS])
     return (spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).option("basePath", changes_dir)
-            .parquet(changes_dir).select(*COLUMNS).distinct())
+            .parquet(changes_dir).select(*COLUMNS))
 
 
-def _conflicting(seen: DataFrame) -> DataFrame:
-    return (seen.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_versions"))
-            .where(F.col("_versions") > 1).select(*KEY))
+def _pairs(arrived: DataFrame) -> DataFrame:
+    """One row per pair: its dates, and whether all of its rows ``agree`` on them."""
+    granted, used = F.col("granted_date"), F.col("last_used_date")
+    same_use = (F.count(used) == 0) | ((F.count(used) == F.count(F.lit(1))) & (F.min(used) == F.max(used)))
+    return arrived.groupBy(*KEY).agg(F.min(granted).alias("granted_date"), F.min(used).alias("last_used_date"),
+                                     ((F.min(granted) == F.max(granted)) & same_use).alias("agree"))
 
 
 def read_ingested_stream(spark: SparkSession, target: str) -> DataFrame:
     """The clean assignment table as of the last committed micro-batch."""
-    seen = _seen(spark, target)
-    return seen.join(_conflicting(seen), KEY, "left_anti").select(*COLUMNS)
+    return _pairs(_arrived(spark, target)).where("agree").select(*COLUMNS)
 
 
-def read_quarantine_stream(spark: SparkSession, target: str) -> DataFrame:
-    """Quarantined rows: NULL required columns and every version of conflicting pairs."""
-    seen = _seen(spark, target)
-    conflicts = conflicting_rows(seen.join(_conflicting(seen), KEY, "left_semi"), ASSIGNMENTS)
+def read_quarantine_stream(spark: SparkSession, target: str, conflicting: DataFrame | None = None) -> DataFrame:
+    """Quarantined rows: NULL required columns and every version of conflicting pairs, which
+    may be given if they are known."""
+    arrived = _arrived(spark, target)
+    pairs = _pairs(arrived).where("not agree").select(*KEY) if conflicting is None else conflicting
+    conflicts = conflicting_rows(arrived.join(pairs, KEY, "left_semi").distinct(), ASSIGNMENTS)
     nulls_dir = os.path.join(target, "_quarantine_nulls")
     if path_exists(spark, nulls_dir):
         return spark.read.parquet(nulls_dir).unionByName(conflicts)
@@ -83,7 +89,16 @@ def read_quarantine_stream(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target: str, out: str) -> DataFrame:
-    """Write the resolved clean table and quarantine under ``out``; return the table."""
-    write_dataset(read_ingested_stream(spark, target), os.path.join(out, ASSIGNMENTS))
-    write_dataset(read_quarantine_stream(spark, target), os.path.join(out, "_quarantine"))
-    return spark.read.schema(TYPED_SCHEMAS[ASSIGNMENTS]).parquet(os.path.join(out, ASSIGNMENTS))
+    """Write the resolved clean table and quarantine under ``out``; return the table.
+
+    The rows are brought together once.  The pairs in conflict are written on their own: they
+    are few as a rule, and then their rows are found without a shuffle.
+    """
+    pairs = _pairs(_arrived(spark, target)).persist(StorageLevel.DISK_ONLY)
+    try:
+        table = publish(spark, pairs.where("agree").select(*COLUMNS), os.path.join(out, ASSIGNMENTS))
+        conflicting = publish(spark, pairs.where("not agree").select(*KEY), os.path.join(out, "_conflicting_pairs"))
+    finally:
+        pairs.unpersist()
+    write_dataset(read_quarantine_stream(spark, target, conflicting), os.path.join(out, "_quarantine"))
+    return table
