@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from grantlens.llm.common import read_table, written
@@ -18,6 +19,8 @@ from grantlens.llm.ngram_join import similar_documents
 from grantlens.llm.packing import pack_documents
 from grantlens.llm.toxicity import fit_toxicity, score_toxicity
 
+FILE_BITS = 40    # of a row's number are its place in its file
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents whose language cannot be told: without letters, or like no known language."""
@@ -32,8 +35,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as a table with a number ``_row`` for every row; ids may be null or repeated."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    """``docs`` with a number ``_row`` for every row; ids may be null or repeated.
+
+    Rows read straight from Parquet files are numbered by file and place, which stay the same
+    each time they are read.  Others are stored first, which takes as much disk as all the texts.
+    The result of a join has to be stored before, since it may repeat a row of a file.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    files = [r[0] for r in placed.select("_file").distinct().orderBy("_file").collect()]
+    numbers = docs.sparkSession.createDataFrame([(f, i << FILE_BITS) for i, f in enumerate(files)], "_file string, _first long")
+    return (placed.join(F.broadcast(numbers), "_file")
+            .select(*docs.columns, (F.col("_first") + F.col("_place")).alias("_row")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_copies, drop_near_copies, keep_known_languages
+import os
+
+from corpus_pipeline import _numbered, drop_copies, drop_near_copies, keep_known_languages
 
 LONG = " ".join(f"word{i}" for i in range(60))
 
@@ -25,3 +27,13 @@ def test_texts_like_no_known_language_are_dropped(spark):
     rows = [(i, "the stone and the river", "en") for i in range(20)] + [(20, "камень и река", None), (21, "the river", None), (22, "12", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [*range(20), 21]
+
+
+def test_documents_in_files_are_numbered_without_a_copy(spark, tmp_path):
+    spark.range(100).selectExpr("id % 7 as doc_id", "'the same text' as text").repartition(3).write.parquet(str(tmp_path / "docs"))
+    stored = lambda: set(os.listdir(folder)) if os.path.exists(folder := spark.conf.get("spark.checkpoint.dir")) else set()
+    before = stored()
+    rows = _numbered(spark.read.parquet(str(tmp_path / "docs")))
+    numbers = {r[0] for r in rows.select("_row").collect()}
+    assert len(numbers) == 100 and numbers == {r["_row"] for r in rows.collect()}
+    assert stored() == before
