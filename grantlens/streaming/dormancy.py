@@ -1,8 +1,9 @@
 """Alerts on the day a grant turns dormant, whether or not anything new arrives for it.
 
 Deliveries are read as a stream.  For every employee the stream keeps the latest known use of
-each entitlement and a timer for the day on which the first of them is old enough.  A newer
-use moves the timer.  Timers follow the days seen in the stream, not the wall clock: a tick, a row
+each entitlement.  Employees are dealt into groups, so that arrays of pairs are worked on at once;
+a group has a timer for the day on which the first of its uses is old enough.  A newer use moves
+the timer.  Timers follow the days seen in the stream, not the wall clock: a tick, a row
 with a day and nothing else, tells the stream that the day is over.
 
 State, timers and the alerts already written share one checkpoint, so a restart after a stop
@@ -16,6 +17,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,66 +30,70 @@ from grantlens.sources.tables import path_exists, table_path
 from grantlens.streaming.jobs import prefer_rocksdb
 
 ALERTS = "employee_id long, entitlement_id long, dormant_on date, last_used_date date"
-STATE = "entitlements array<long>, last_used array<long>, dormant array<boolean>"
+STATE = "pairs binary"         # rows of PAIR
+PAIR = np.dtype([("employee", "i8"), ("entitlement", "i8"), ("day", "i4"), ("used", "i4"), ("dormant", "?")])
+NEVER = -2**30                 # earlier than any day
+NO_ENTITLEMENT = -2**63        # stands for a missing id, which arrays of numbers cannot hold
+GROUPS = 1024                  # fixed, since a checkpoint keeps its state by group
 TICKS = "tick date"
 LATE = dt.timedelta(days=1)    # rows of the latest day may still arrive in a later file
 _DAY_MS = 86_400_000
 _EPOCH = dt.date(1970, 1, 1)
 
 
-def turning_days(uses: list[tuple[int, int | None]], last: int | None, dormant: bool,
-                 dormant_days: int) -> tuple[list[tuple[int, int]], int | None, bool]:
-    """Follow one pair through its deliveries.
+def _starts(rows: np.ndarray, *columns: str) -> np.ndarray:
+    """Which rows differ from the row before in one of the columns; the first one counts as such."""
+    new = np.ones(len(rows), bool)
+    new[1:] = np.logical_or.reduce([rows[c][1:] != rows[c][:-1] for c in columns])
+    return new
 
-    ``uses`` has, in order of days, the latest use that each delivery day reported; ``last``
-    and ``dormant`` are what was known before.  Returns the days on which the pair turned
-    dormant, each with the use known then, and what is known after the last day.
+
+def turning_days(rows: np.ndarray, dormant_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Follow pairs through their deliveries.
+
+    ``rows`` (``PAIR``) has the uses reported on each day and, for pairs known before, one row
+    with the day ``NEVER``.  Returns the days on which pairs turned dormant, each with the use
+    known then, and what is known of every pair after its last day.
     """
-    found = []
-    for day, used in uses:
-        if last is not None and not dormant and last + dormant_days < day:
-            found.append((last + dormant_days, last))
-            dormant = True
-        last = max((u for u in (last, used) if u is not None), default=None)
-        still = last is not None and last + dormant_days <= day
-        if still and not dormant:
-            found.append((day, last))
-        dormant = still
-    return found, last, dormant
+    rows = rows[np.lexsort((rows["day"], rows["entitlement"], rows["employee"]))]
+    lift = np.cumsum(_starts(rows, "employee", "entitlement")) << 32    # a running maximum for each pair
+    rows["used"] = np.maximum.accumulate(rows["used"] + lift) - lift
+    rows = rows[np.roll(_starts(rows, "employee", "entitlement", "day"), -1)]    # the last of a day knows all its uses
+    reported = rows["day"] > NEVER
+    rows["dormant"] |= reported & (rows["used"] > NEVER) & (rows["used"] + dormant_days <= rows["day"])
+
+    new_pair, before = _starts(rows, "employee", "entitlement"), np.roll(rows, 1)
+    was_dormant = ~new_pair & before["dormant"]
+    meanwhile = (~new_pair & ~was_dormant & (before["used"] > NEVER)
+                 & (before["used"] + dormant_days < rows["day"]))
+    turned = before[meanwhile]
+    turned["day"] = turned["used"] + dormant_days
+    on_the_day = reported & rows["dormant"] & ~was_dormant & ~meanwhile
+    return np.concatenate([turned, rows[on_the_day]]), rows[np.roll(new_pair, -1)]
 
 
 def _watch(dormant_days: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """State of one employee: for each entitlement the latest use known, and whether it is dormant."""
-    def watch(employee: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pairs = {e: (last, dormant) for e, last, dormant in zip(*state.get)} if state.exists else {}
-        found = []
+    """State of a group of employees: for each of their pairs the latest use known, and whether it is dormant."""
+    def watch(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = [np.frombuffer(state.get[0], PAIR)] if state.exists else []
         if not state.hasTimedOut:
-            uses: dict[int, dict[int, int | None]] = {}
             for part in parts:
-                for entitlement, day, used in zip(part["entitlement_id"].tolist(), part["day"].tolist(), part["used"].tolist()):
-                    days = uses.setdefault(entitlement, {})
-                    known = days.get(day)
-                    days[day] = known if used != used or known is not None and known >= used else int(used)
-            for entitlement, days in uses.items():
-                turned, *pairs[entitlement] = turning_days(
-                    sorted(days.items()), *pairs.get(entitlement, (None, False)), dormant_days)
-                found += [(entitlement, on, used) for on, used in turned]
-        due = {}    # time at which a day is over, by entitlement
-        for entitlement, (last, dormant) in pairs.items():
-            if last is not None and not dormant:
-                at = (last + dormant_days) * _DAY_MS - 1
-                if at < state.getCurrentWatermarkMs():
-                    found.append((entitlement, last + dormant_days, last))
-                    pairs[entitlement] = (last, True)
-                else:
-                    due[entitlement] = at
-        state.update((list(pairs), [last for last, _ in pairs.values()], [dormant for _, dormant in pairs.values()]))
-        if due:
-            state.setTimeoutTimestamp(max(min(due.values()), state.getCurrentWatermarkMs() + 1))
-        if found:
-            day = lambda n: _EPOCH + dt.timedelta(days=n)
-            yield pd.DataFrame([(*employee, entitlement, day(on), day(used)) for entitlement, on, used in found],
-                               columns=["employee_id", "entitlement_id", "dormant_on", "last_used_date"])
+                rows.append(np.zeros(len(part), PAIR))
+                for column in ("employee", "entitlement", "day", "used"):
+                    rows[-1][column] = part[column]
+        turned, pairs = turning_days(np.concatenate(rows), dormant_days)
+        pairs["day"] = pairs["used"] + dormant_days
+        waiting = (pairs["used"] > NEVER) & ~pairs["dormant"]
+        at = pairs["day"].astype("i8") * _DAY_MS - 1    # time at which the day before is over
+        due = waiting & (at < state.getCurrentWatermarkMs())
+        found = np.concatenate([turned, pairs[due]])
+        pairs["dormant"] |= due
+        pairs["day"] = NEVER
+        state.update((pairs.tobytes(),))
+        if (waiting & ~due).any():
+            state.setTimeoutTimestamp(max(int(at[waiting & ~due].min()), state.getCurrentWatermarkMs() + 1))
+        if len(found):
+            yield pd.DataFrame({column: found[column] for column in ("employee", "entitlement", "day", "used")})
 
     return watch
 
@@ -103,15 +109,20 @@ def dormancy_alerts(deliveries: DataFrame, ticks: DataFrame, as_of: DateLike = A
     """
     last_used = parse_date("last_used_date")
     rows = (deliveries.where(F.col("delivered_on") <= day_literal(as_of))
-            .select("employee_id", "entitlement_id", F.unix_date("delivered_on").alias("day"),
-                    F.unix_date(last_used).cast("double").alias("used"))
+            .select(F.col("employee_id").alias("employee"),
+                    F.coalesce("entitlement_id", F.lit(NO_ENTITLEMENT)).alias("entitlement"),
+                    F.unix_date("delivered_on").alias("day"),
+                    F.coalesce(F.unix_date(parse_date("last_used_date")), F.lit(NEVER)).alias("used"))
             .unionByName(ticks.select(F.unix_date("tick").alias("day")), allowMissingColumns=True)
             .withColumn("at", F.timestamp_seconds(F.col("day") * 86_400))
             .withWatermark("at", f"{LATE.days} day"))
-    return (rows.where(F.col("employee_id").isNotNull() | F.col("at").isNull())    # ticks have done their work
-            .groupBy("employee_id")    # its state is bounded by the catalog of entitlements
-            .applyInPandasWithState(_watch(dormant_days), ALERTS, STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    found = (rows.where(F.col("employee").isNotNull() | F.col("at").isNull())    # ticks have done their work
+             .withColumn("group", F.pmod(F.xxhash64("employee"), F.lit(GROUPS))).groupBy("group")
+             .applyInPandasWithState(_watch(dormant_days), "employee long, entitlement long, day int, used int", STATE,
+                                     "append", GroupStateTimeout.EventTimeTimeout))
+    return found.select(F.col("employee").alias("employee_id"),
+                        F.nullif("entitlement", F.lit(NO_ENTITLEMENT)).alias("entitlement_id"),
+                        F.date_from_unix_date("day").alias("dormant_on"), F.date_from_unix_date("used").alias("last_used_date"))
 
 
 def start_alerts(spark: SparkSession, source: str, ticks: str, sink: str, checkpoint: str,
