@@ -9,7 +9,7 @@ import pytest
 
 from grantlens.model import ASSIGNMENTS, TYPED_SCHEMAS
 from grantlens.operators.audits import (
-    dormant_access_rows, leaver_access_rows, mover_access_rows, with_holders)
+    apps_with_active_holder, dormant_access_rows, leaver_access_rows, mover_access_rows, with_holders)
 from grantlens.operators.breakdowns import revocation_worklist
 from grantlens.plans.review import audit_frames, publish_audits
 from grantlens.sources.tables import load_tables
@@ -24,6 +24,12 @@ def test_catalog_texts_are_added_after_the_join_to_the_roster(spark, sf_small, a
     assert "entitlement_id" in last_join and "employee_id" not in last_join
 
 
+def test_holders_are_sought_without_a_table_of_all_pairs(spark, sf_small):
+    plan = apps_with_active_holder(load_tables(spark, sf_small))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("employee_id" in keys for keys in grouped)
+
+
 def test_audits_share_one_join_to_the_roster(spark, sf_small, tmp_path):
     t = load_tables(spark, sf_small)
     found = {r.audit: r.row_count for r in publish_audits(spark, t, str(tmp_path)).collect()}
